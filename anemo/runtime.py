@@ -22,18 +22,22 @@ _LATEST = "_LATEST"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this session's outputs (``spark.checkpoint.dir``)."""
+    """The shared folder for this session's outputs (the checkpoint directory).
+
+    An already set checkpoint directory is used as it is. Otherwise ``spark.checkpoint.dir`` is
+    applied; only a local-mode session without either gets a fresh local folder.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return _strip_scheme(current)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="anemo-")
     sc.setCheckpointDir(root)
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else root
-    return _strip_scheme(root)
+    return _strip_scheme(sc.getCheckpointDir() or root)
 
 
 def _strip_scheme(path: str) -> str:
