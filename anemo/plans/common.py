@@ -60,17 +60,27 @@ def workbook_series(spark: SparkSession, data_dir: str, plants: DataFrame | None
     return series
 
 
-def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry(spark: SparkSession, data_dir: str, received_by=None, plant_ids: list[int] | None = None) -> DataFrame:
     """One telemetry table for every plant: resolved readings of plants whose source is parquet
     and the hourly workbook series of plants whose source is workbook (turbine and power NULL).
 
+    ``received_by`` (an instant) limits telemetry to deliveries received by then; ``plant_ids``
+    limits the plants. Both filters apply before any shuffle.
+
     Columns: plant_id, turbine_id, dt, wind_speed_mps, wind_direction_degree, active_power_kw.
     """
     plants = tables.read_plants(spark, data_dir)
+    if plant_ids is not None:
+        plants = plants.filter(F.col("plant_id").isin(list(plant_ids)))
     parquet_plants = plants.filter(F.col("scada_source") == "parquet").select("plant_id")
     workbook_plants = plants.filter(F.col("scada_source") == "workbook").select("plant_id")
     cols = ["plant_id", "turbine_id", "dt", "wind_speed_mps", "wind_direction_degree", "active_power_kw"]
-    parquet_rows = readings(spark, data_dir).join(parquet_plants, "plant_id", "left_semi").select(*cols)
+    scada = tables.read_scada(spark, data_dir)
+    if received_by is not None:
+        scada = scada.filter(F.col("received_at") <= F.lit(received_by))
+    if plant_ids is not None:
+        scada = scada.filter(F.col("plant_id").isin(list(plant_ids)))
+    parquet_rows = resolve_readings(scada).join(parquet_plants, "plant_id", "left_semi").select(*cols)
     sheet_rows = workbook_series(spark, data_dir, workbook_plants).select(
         "plant_id",
         F.lit(None).cast("string").alias("turbine_id"),
