@@ -16,6 +16,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
     """Write ``df`` as one CSV with header ``plant_name,end_datetime,yield_kwh`` in ``order``.
 
+    Values are written exactly, white space included (Spark's CSV writer trims by default).
     The rows are range-sorted in parallel and then concatenated in partition order by a single
     writer, which keeps the global order. Each run writes a new version folder and points
     ``folder/_LATEST`` at it, so a rerun replaces the output as a whole. Returns the CSV path.
@@ -28,6 +29,8 @@ def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
         ordered.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("timestampFormat", TIME_FORMAT)
         .csv(path)
