@@ -76,15 +76,16 @@ def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int
     """
     if fill_scope not in ("plant", "turbine"):
         raise ValueError("fill_scope must be 'plant' or 'turbine'")
-    t = clipped_readings(rows)
+    t = runtime.cut(rows)
+    t = clipped_readings(t)
     t = t.join(plant_has_direction(t), "plant_id")
     t = t.withColumns(calendar_columns("dt"))
     t = t.withColumns(direction_columns(F.col("wind_direction_degree"), F.col("_has_dir")))
     t = sequence.with_turbine_key(t).withColumn("_day", F.floor(ntz_epoch_micros(F.col("dt")) / F.lit(DAY_MICROS)).cast("long"))
-    t = sequence.with_positions(t, ["plant_id"], [sequence.TURBINE_NULL, sequence.TURBINE_KEY], ["_day"], [F.col("dt")])
+    t = runtime.cut(sequence.with_positions(t, ["plant_id"], [sequence.TURBINE_NULL, sequence.TURBINE_KEY], ["_day"], [F.col("dt")]))
     lags = {f"wind_speed_mps_lag{n}": n for n in LAG_ROWS}
     t = sequence.lag_rolling(t, TURBINE_SERIES, "_cpos", "wind_speed_mps", lags, ROLLING_ROWS, ROLLING_OUTPUTS, bucket_rows)
-    t = t.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin"))
+    t = runtime.cut(t.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin")))
     modes = {c: "pad" for c in FILLED_COLUMNS}
     if fill_scope == "plant":
         t = sequence.fill_gaps(t, ["plant_id"], "_pos", modes, bucket_rows)
@@ -180,8 +181,8 @@ def future_inputs(spark: SparkSession, plants: DataFrame, features: DataFrame, b
     base = base.withColumns(direction_columns(F.col("wind_direction_degree"), F.col("_has_dir")))
     base = with_persistence(base)
     copies = base.join(expandable_turbines(features, plants), "plant_id")
-    copies = copies.withColumn("_day", F.floor(ntz_epoch_micros(F.col("dt")) / F.lit(DAY_MICROS)).cast("long"))
-    copies = sequence.with_positions(copies, ["plant_id"], [], ["_day"], [F.col("dt"), F.col("turbine_id")], coarse_pos=None)
+    copies = runtime.cut(copies.withColumn("_day", F.floor(ntz_epoch_micros(F.col("dt")) / F.lit(DAY_MICROS)).cast("long")))
+    copies = runtime.cut(sequence.with_positions(copies, ["plant_id"], [], ["_day"], [F.col("dt"), F.col("turbine_id")], coarse_pos=None))
     filled = sequence.fill_gaps(copies, ["plant_id"], "_pos", {c: "pad" for c in FUTURE_FILLED}, bucket_rows)
     return filled.select(*FUTURE_COLUMNS)
 

@@ -74,6 +74,17 @@ def latest_version(folder: str) -> dict | None:
         return json.load(fh)
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the written rows.
+
+    Used at stage boundaries of long jobs: later stages plan against a short lineage, a lost
+    executor is recovered from the files instead of recomputing upstream shuffles, and a
+    result read by several branches is computed once.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet version of the table in ``folder`` and return it re-read.
 

@@ -81,10 +81,11 @@ def _number(text: str) -> Column:
     return nan_to_null(trim_ws(F.col(text)).try_cast("double"))
 
 
-def parse_readings(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def parse_readings(rows: DataFrame, header_row: int = HEADER_ROW, classified: DataFrame | None = None) -> DataFrame:
     """Kept data rows as readings: cell_row_id, plant_id, dt, wind_speed_mps,
     wind_direction_degree. Repeated times stay separate rows."""
-    kept = classify_rows(conform_columns(rows, header_row)).filter(F.col("row_class") == "kept")
+    classes = classified if classified is not None else classify_rows(conform_columns(rows, header_row))
+    kept = classes.filter(F.col("row_class") == "kept")
     return kept.select(
         "cell_row_id",
         "plant_id",
@@ -94,12 +95,13 @@ def parse_readings(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     )
 
 
-def sheet_report(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_report(rows: DataFrame, header_row: int = HEADER_ROW, classified: DataFrame | None = None) -> DataFrame:
     """Per sheet: plant_id, file_name, sheet_name, status (loaded or skipped), data_rows, kept,
-    blank_time, summation, bad_time."""
+    blank_time, summation, bad_time. ``classified`` may pass in :func:`classify_rows` output
+    already computed for ``rows``."""
     headers = sheet_headers(rows, header_row)
     data = rows.filter(F.col("row_no") > header_row).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("data_rows"))
-    classes = classify_rows(conform_columns(rows, header_row))
+    classes = classified if classified is not None else classify_rows(conform_columns(rows, header_row))
     counts = classes.groupBy(*SHEET).agg(
         *[F.sum(F.when(F.col("row_class") == k, 1).otherwise(0)).cast("long").alias(k) for k in ("kept", "blank_time", "summation", "bad_time")]
     )
