@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo import runtime
+from anemo import __version__, runtime
 from anemo.config import LAG_ROWS, ROLLING_ROWS
 from anemo.functions.columns import calendar_columns, direction_columns, ntz_epoch_micros
 from anemo.operators import sequence
@@ -94,10 +94,23 @@ def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int
     return t.select(*FEATURE_COLUMNS)
 
 
+FEATURE_INPUTS = ("plants", "scada_readings", "sheet_rows")
+
+
 def feature_table(spark: SparkSession, data_dir: str, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Build and write the feature table for every plant; return it re-read from the files."""
-    features = build_features(telemetry(spark, data_dir), fill_scope, bucket_rows)
-    return runtime.publish(features, runtime.job_dir(spark, f"features_{fill_scope}"))
+    """The feature table for every plant, written as a table and returned re-read.
+
+    The written table is a materialised view of its inputs: when the input files and settings
+    are unchanged since the last build, that build is returned instead of recomputing it.
+    """
+    signature = {
+        "inputs": runtime.input_signature([tables.table_path(data_dir, n) for n in FEATURE_INPUTS]),
+        "fill_scope": fill_scope,
+        "bucket_rows": bucket_rows,
+        "version": __version__,
+    }
+    folder = runtime.job_dir(spark, f"features_{fill_scope}")
+    return runtime.reuse_or_publish(spark, folder, signature, lambda: build_features(telemetry(spark, data_dir), fill_scope, bucket_rows))
 
 
 def engineer_features(spark: SparkSession, data_dir: str, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:

@@ -75,20 +75,23 @@ def latest_version(folder: str) -> dict | None:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the written rows.
+    """Write ``df`` as a Parquet table in the shared work folder and continue from the files.
 
     Used at stage boundaries of long jobs: later stages plan against a short lineage, a lost
     executor is recovered from the files instead of recomputing upstream shuffles, and a
-    result read by several branches is computed once.
+    result read by several branches is computed once. (A reliable ``checkpoint()`` of a
+    DataFrame would compute its lineage twice, once to count and once to write.)
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = os.path.join(job_dir(df.sparkSession, "_stages"), new_run_id())
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None, signature: dict | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet version of the table in ``folder`` and return it re-read.
 
-    Re-reading cuts the lineage, so later stages start from the written files.
+    Re-reading cuts the lineage, so later stages start from the written files. ``signature``
+    is stored with the version for :func:`reuse_or_publish`.
     """
     os.makedirs(folder, exist_ok=True)
     version = new_run_id()
@@ -97,10 +100,38 @@ def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    point_latest(folder, version)
+    point_latest(folder, version, {"signature": signature} if signature is not None else None)
     return df.sparkSession.read.parquet(path)
 
 
+def input_signature(paths: list[str]) -> list:
+    """Size and modification time of every file under ``paths`` (files or folders)."""
+    out = []
+    for p in sorted(paths):
+        if os.path.isdir(p):
+            for root, _, files in sorted(os.walk(p)):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(root, f))
+                    out.append([os.path.join(root, f), st.st_size, st.st_mtime_ns])
+        elif os.path.exists(p):
+            st = os.stat(p)
+            out.append([p, st.st_size, st.st_mtime_ns])
+        else:
+            out.append([p, None, None])
+    return out
+
+
+def reuse_or_publish(spark: SparkSession, folder: str, signature: dict, build) -> DataFrame:
+    """The current version of the table in ``folder`` if it was built with ``signature``
+    (same inputs, same settings); otherwise ``build()`` written as a new version."""
+    rec = latest_version(folder)
+    if rec is not None and rec.get("signature") == signature:
+        path = os.path.join(folder, rec["version"])
+        if os.path.isdir(path):
+            return spark.read.parquet(path)
+    return publish(build(), folder, signature=signature)
+
+
 def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current version of a table written by :func:`publish`, or None."""
     rec = latest_version(folder)

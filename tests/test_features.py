@@ -27,3 +27,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 def test_small_buckets_give_the_same_features(spark, sf001):
     assert_same(FE.engineer_features(spark, sf001, bucket_rows=40), duck(sf001, FE.ENGINEER_FEATURES_SQL))
+
+
+def test_feature_table_is_reused_while_inputs_are_unchanged(spark, sf0001):
+    from anemo import runtime
+
+    FE.engineer_features(spark, sf0001)
+    folder = runtime.job_dir(spark, "features_plant")
+    first = runtime.latest_version(folder)["version"]
+    FE.engineer_features(spark, sf0001)
+    assert runtime.latest_version(folder)["version"] == first
+    FE.engineer_features(spark, sf0001, bucket_rows=50)
+    assert runtime.latest_version(folder)["version"] != first
