@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemo.config import CLIP_QUANTILES
@@ -23,17 +23,65 @@ def quantile_bounds(
     quantiles: tuple[float, float] = CLIP_QUANTILES,
     lower: str = "lower_mps",
     upper: str = "upper_mps",
+    accuracy: int = 100_000,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per key, by linear interpolation between order statistics
     at position q·(n−1); NULLs ignored; keys with no value have no row.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value and merges them map-side,
-    so its memory grows with the number of distinct values of a key, not with its rows; for keys
-    with very many distinct values use :func:`approx_quantile_bounds`.
+    Memory per key stays bounded however many rows or distinct values a key has:
+
+    1. a mergeable sketch (``percentile_approx``) gives, per key and quantile, a value bracket
+       that holds the two order statistics around q·(n−1) (rank error at most n/``accuracy``
+       on each side), together with the count of rows below the bracket;
+    2. only rows inside the bracket (about 4n/``accuracy`` per key) are ranked exactly, by a
+       window per (key, quantile);
+    3. a key whose bracket misses its order statistics (possible only through heavy ties at
+       the bracket edges) is computed with Spark's exact ``percentile`` instead.
     """
-    q = F.percentile(F.col(value), list(quantiles))
-    out = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, F.col("_q")[0].alias(lower), F.col("_q")[1].alias(upper))
+    keys = list(keys)
+    x = F.col(value)
+    v = df.filter(x.isNotNull()).select(*keys, x.cast("double").alias("_x"))
+    eps = 2.0 / accuracy
+    probes = []
+    for q in quantiles:
+        probes += [max(0.0, q - eps), min(1.0, q + eps)]
+    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", probes, accuracy).alias("_pa"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    per_q = stats.select(*keys, "_n", F.posexplode(qs).alias("_qi", "_q"), "_pa")
+    per_q = per_q.select(
+        *keys,
+        "_n",
+        "_qi",
+        "_q",
+        F.element_at("_pa", F.col("_qi") * 2 + 1).alias("_lo"),
+        F.element_at("_pa", F.col("_qi") * 2 + 2).alias("_hi"),
+    ).withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
+    per_q = per_q.withColumn("_k", F.floor("_pos").cast("long"))
+    joined = v.join(per_q, keys)
+    below = joined.groupBy(*keys, "_qi").agg(F.sum(F.when(F.col("_x") < F.col("_lo"), 1).otherwise(0)).cast("long").alias("_below"))
+    inside = joined.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+    w = Window.partitionBy(*keys, "_qi").orderBy("_x")
+    ranked = inside.join(below, keys + ["_qi"]).withColumn("_r", F.col("_below") + F.row_number().over(w) - 1)
+    picked = ranked.filter((F.col("_r") == F.col("_k")) | (F.col("_r") == F.col("_k") + 1))
+    exact = picked.groupBy(*keys, "_qi").agg(
+        F.first("_pos").alias("_pos"),
+        F.first("_k").alias("_k"),
+        F.first("_n").alias("_n"),
+        F.max(F.when(F.col("_r") == F.col("_k"), F.col("_x"))).alias("_a"),
+        F.max(F.when(F.col("_r") == F.col("_k") + 1, F.col("_x"))).alias("_b"),
+    )
+    complete = exact.filter(F.col("_a").isNotNull() & (F.col("_b").isNotNull() | (F.col("_k") + 1 >= F.col("_n"))))
+    interp = F.col("_a") + (F.col("_pos") - F.col("_k")) * F.coalesce(F.col("_b") - F.col("_a"), F.lit(0.0))
+    found = complete.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_found"),
+        F.max(F.when(F.col("_qi") == 0, interp)).alias(lower),
+        F.max(F.when(F.col("_qi") == 1, interp)).alias(upper),
+    )
+    found = found.filter(F.col("_found") == len(quantiles)).drop("_found")
+    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
+    fallback = v.join(missed, keys).groupBy(*keys).agg(F.percentile("_x", list(quantiles)).alias("_p"))
+    fallback = fallback.select(*keys, F.col("_p")[0].alias(lower), F.col("_p")[1].alias(upper))
+    return found.unionByName(fallback)
 
 
 def approx_quantile_bounds(
