@@ -182,6 +182,32 @@ def climatology_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _readiness_sql() -> str:
+    from anemo.plans.targets import TRAINING_TARGETS_SQL
+    from anemo.plans.workbooks import PARSE_SHEET_READINGS_SQL
+
+    return f"""
+WITH cfg AS ({VALIDATE_PLANT_CONFIG_SQL}),
+pq AS (SELECT plant_id, count(*) AS n FROM ({RESOLVED_READINGS_SQL}) GROUP BY 1),
+wb AS (SELECT plant_id, count(*) AS n FROM ({PARSE_SHEET_READINGS_SQL}) GROUP BY 1),
+tt AS (SELECT plant_id, count(*) AS n FROM ({TRAINING_TARGETS_SQL}) GROUP BY 1),
+fh AS (SELECT CASE WHEN month(dt) % 2 = 1 THEN 'odd' ELSE 'even' END AS parity, count(*) AS n FROM ({HORIZON_SQL}) GROUP BY 1),
+r AS (
+  SELECT c.plant_id, c.valid,
+         CASE WHEN p.scada_source = 'workbook' THEN coalesce(wb.n, 0) ELSE coalesce(pq.n, 0) END AS telemetry_rows,
+         CASE WHEN c.valid THEN coalesce(tt.n, 0) ELSE 0 END AS train_targets,
+         CAST(CASE WHEN c.valid THEN coalesce(fh.n, 0) ELSE 0 END AS INTEGER) AS forecast_hours
+  FROM cfg c JOIN plants p USING (plant_id)
+  LEFT JOIN pq USING (plant_id) LEFT JOIN wb USING (plant_id) LEFT JOIN tt USING (plant_id)
+  LEFT JOIN fh ON fh.parity = c.forecast_parity
+)
+SELECT *, valid AND telemetry_rows > 0 AND train_targets > 0 AS ready FROM r
+"""
+
+
+PLANT_READINESS_SQL = _readiness_sql()
+
+
 def plant_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-flight check per registered plant: valid selectors, telemetry rows, labelled
     training hours, forecast hours, and whether the fleet forecast can run for it."""

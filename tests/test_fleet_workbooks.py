@@ -15,6 +15,7 @@ CASES = [
     (FL.horizon_turbine_copies, FL.HORIZON_TURBINE_COPIES_SQL),
     (FL.persistence_features, FL.PERSISTENCE_FEATURES_SQL),
     (FL.climatology_cell_coverage, FL.CLIMATOLOGY_CELL_COVERAGE_SQL),
+    (FL.plant_readiness, FL.PLANT_READINESS_SQL),
     (WB.conform_sheet_columns, WB.CONFORM_SHEET_COLUMNS_SQL),
     (WB.parse_sheet_readings, WB.PARSE_SHEET_READINGS_SQL),
     (WB.workbook_sheet_report, WB.WORKBOOK_SHEET_REPORT_SQL),
