@@ -4,7 +4,7 @@ Telemetry and metered energy arrive more than once: exact copies share a record
 corrections repeat the business key with a new id. Resolution keeps one row per business key,
 the one that is greatest by a priority tuple.
 
-It is a hash aggregation of ``max(struct(priority..., payload...))``. Spark combines it map-side
+It is an aggregation of ``max(struct(priority..., payload...))``. Spark combines it map-side
 before the shuffle, so a key that holds a large share of the rows, or many copies of one record,
 costs no more than any other key; no window sorts a whole key group.
 """
