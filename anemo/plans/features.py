@@ -76,6 +76,12 @@ def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int
     """
     if fill_scope not in ("plant", "turbine"):
         raise ValueError("fill_scope must be 'plant' or 'turbine'")
+    t = prefill_features(rows, bucket_rows)
+    return fill_features(t, fill_scope, bucket_rows).select(*FEATURE_COLUMNS)
+
+
+def prefill_features(rows: DataFrame, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Feature rows before gap filling, with their plant and turbine positions (written)."""
     t = runtime.cut(rows)
     t = clipped_readings(t)
     t = t.join(plant_has_direction(t), "plant_id")
@@ -85,13 +91,31 @@ def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int
     t = runtime.cut(sequence.with_positions(t, ["plant_id"], [sequence.TURBINE_NULL, sequence.TURBINE_KEY], ["_day"], [F.col("dt")]))
     lags = {f"wind_speed_mps_lag{n}": n for n in LAG_ROWS}
     t = sequence.lag_rolling(t, TURBINE_SERIES, "_cpos", "wind_speed_mps", lags, ROLLING_ROWS, ROLLING_OUTPUTS, bucket_rows)
-    t = runtime.cut(t.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin")))
+    return runtime.cut(t.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin")))
+
+
+def fill_features(prefill: DataFrame, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Fill the gaps of :func:`prefill_features` rows across the plant or within turbines."""
     modes = {c: "pad" for c in FILLED_COLUMNS}
     if fill_scope == "plant":
-        t = sequence.fill_gaps(t, ["plant_id"], "_pos", modes, bucket_rows)
-    else:
-        t = sequence.fill_gaps(t, TURBINE_SERIES, "_cpos", modes, bucket_rows)
-    return t.select(*FEATURE_COLUMNS)
+        return sequence.fill_gaps(prefill, ["plant_id"], "_pos", modes, bucket_rows)
+    return sequence.fill_gaps(prefill, TURBINE_SERIES, "_cpos", modes, bucket_rows)
+
+
+def _missing_per_column(df: DataFrame, label: str) -> DataFrame:
+    pairs = ", ".join(f"'{c}', CAST({c} IS NULL AS INT)" for c in FILLED_COLUMNS)
+    long = df.selectExpr("plant_id", f"stack({len(FILLED_COLUMNS)}, {pairs}) AS (feature, missing)")
+    return long.groupBy("plant_id", "feature").agg(F.count(F.lit(1)).alias("rows"), F.sum("missing").cast("long").alias(label))
+
+
+def feature_gap_report(spark: SparkSession, data_dir: str, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Per plant and filled feature column: rows, values missing before gap filling, and values
+    still missing after it (columns a plant never reports, such as direction without a vane).
+    Tells how much of each plant's model input is imputed rather than measured."""
+    prefill = prefill_features(telemetry(spark, data_dir), bucket_rows)
+    before = _missing_per_column(prefill, "missing_before_fill")
+    after = _missing_per_column(fill_features(prefill, "plant", bucket_rows), "missing_after_fill").drop("rows")
+    return before.join(after, ["plant_id", "feature"]).select("plant_id", "feature", "rows", "missing_before_fill", "missing_after_fill")
 
 
 FEATURE_INPUTS = ("plants", "scada_readings", "sheet_rows")
@@ -228,7 +252,7 @@ def _pad_sql(col: str, part: str, order: str) -> tuple[str, str]:
     return windows, expr
 
 
-def _features_sql(per_turbine: bool) -> str:
+def _features_sql(per_turbine: bool, gap_report: bool = False) -> str:
     from anemo.plans.readings import RESOLVED_READINGS_SQL
     from anemo.plans.workbooks import INGEST_WORKBOOK_SHEETS_SQL
 
@@ -274,12 +298,29 @@ l AS (
          f AS (PARTITION BY plant_id, turbine_id ORDER BY dt ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
 ),
 n AS (SELECT *, {", ".join(windows)} FROM l)
-SELECT {", ".join(keep)}, {", ".join(exprs)} FROM n
+""" + (_gap_select(exprs) if gap_report else f"""SELECT {", ".join(keep)}, {", ".join(exprs)} FROM n
+""")
+
+
+def _gap_select(exprs) -> str:
+    filled = ", ".join(e.replace(f" AS {c}", f" AS {c}__after") for e, c in zip(exprs, FILLED_COLUMNS))
+    names = ", ".join(f"'{c}'" for c in FILLED_COLUMNS)
+    before = ", ".join(FILLED_COLUMNS)
+    after = ", ".join(f"{c}__after" for c in FILLED_COLUMNS)
+    return f"""
+, f AS (SELECT plant_id, {before}, {filled} FROM n),
+u AS (SELECT plant_id, unnest([{names}]) AS feature, unnest([{before}]) AS b, unnest([{after}]) AS a FROM f)
+SELECT plant_id, feature, count(*) AS rows, count(*) FILTER (WHERE b IS NULL) AS missing_before_fill,
+       count(*) FILTER (WHERE a IS NULL) AS missing_after_fill
+FROM u GROUP BY 1, 2
 """
 
 
 ENGINEER_FEATURES_SQL = _features_sql(per_turbine=False)
 
+# Per plant and filled feature column: rows, values missing before gap filling, and after it.
+FEATURE_GAP_REPORT_SQL = _features_sql(per_turbine=False, gap_report=True)
+
 ENGINEER_FEATURES_PER_TURBINE_SQL = f"""
 SELECT plant_id, turbine_id, dt, wind_speed_mps, wind_speed_mps_lag1, wind_speed_mps_lag24, roll_mean_24h,
        roll_std_24h, roll_max_24h, roll_min_24h, wind_dir_sin, wind_dir_cos, wind_x_hour_sin

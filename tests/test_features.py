@@ -12,6 +12,7 @@ CASES = [
     (FE.engineer_features_per_turbine, FE.ENGINEER_FEATURES_PER_TURBINE_SQL),
     (FE.build_training_set, FE.BUILD_TRAINING_SET_SQL),
     (FE.build_future_inputs, FE.BUILD_FUTURE_INPUTS_SQL),
+    (FE.feature_gap_report, FE.FEATURE_GAP_REPORT_SQL),
 ]
 
 
