@@ -41,9 +41,18 @@ def month_has_parity(month: F.Column, parity: F.Column) -> F.Column:
     return F.when(parity == "odd", month % 2 == 1).when(parity == "even", month % 2 == 0)
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All telemetry resolved to one row per (plant_id, turbine_id, dt)."""
-    return resolve_readings(tables.read_scada(spark, data_dir))
+def readings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """All telemetry resolved to one row per (plant_id, turbine_id, dt).
+
+    ``columns`` limits the payload to what a job needs; the scan then reads only those
+    columns besides the key and the arrival order (pruning cannot see into the resolution's
+    struct, so it is done here).
+    """
+    scada = tables.read_scada(spark, data_dir)
+    if columns is not None:
+        keep = ["reading_id", "plant_id", "turbine_id", "dt", "received_at"]
+        scada = scada.select(*keep, *[c for c in columns if c not in keep])
+    return resolve_readings(scada)
 
 
 def targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +60,12 @@ def targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_targets(tables.read_targets(spark, data_dir))
 
 
-def workbook_series(spark: SparkSession, data_dir: str, plants: DataFrame | None = None) -> DataFrame:
-    """Hourly series decoded from workbook sheets; limited to ``plants`` when given."""
+def workbook_series(spark: SparkSession, data_dir: str, plants: DataFrame | None = None, plant_ids: list[int] | None = None) -> DataFrame:
+    """Hourly series decoded from workbook sheets; limited to ``plants`` when given, and to
+    ``plant_ids`` already at the scan."""
     rows = tables.read_sheet_rows(spark, data_dir)
+    if plant_ids is not None:
+        rows = rows.filter(F.col("plant_id").isin(list(plant_ids)))
     series = workbook.hourly_series(workbook.parse_readings(rows))
     if plants is not None:
         series = series.join(plants.select("plant_id"), "plant_id", "left_semi")
@@ -81,7 +93,7 @@ def telemetry(spark: SparkSession, data_dir: str, received_by=None, plant_ids: l
     if plant_ids is not None:
         scada = scada.filter(F.col("plant_id").isin(list(plant_ids)))
     parquet_rows = resolve_readings(scada).join(parquet_plants, "plant_id", "left_semi").select(*cols)
-    sheet_rows = workbook_series(spark, data_dir, workbook_plants).select(
+    sheet_rows = workbook_series(spark, data_dir, workbook_plants, plant_ids).select(
         "plant_id",
         F.lit(None).cast("string").alias("turbine_id"),
         "dt",

@@ -264,7 +264,7 @@ FROM ({RESOLVED_READINGS_SQL}) WHERE wind_speed_mps < 0 OR wind_speed_mps > 40
 
 def speed_range_violations(spark: SparkSession, data_dir: str, low: float = SPEED_RANGE[0], high: float = SPEED_RANGE[1]) -> DataFrame:
     """Resolved readings with a speed below ``low`` (negative) or above ``high`` (above_range)."""
-    r = readings(spark, data_dir)
+    r = readings(spark, data_dir, ["wind_speed_mps"])
     s = F.col("wind_speed_mps")
     reason = F.when(s < low, F.lit("negative")).when(s > high, F.lit("above_range"))
     return r.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
@@ -295,7 +295,7 @@ def stuck_speed_runs(spark: SparkSession, data_dir: str, min_readings: int = 6,
     groups. No group is keyed by the speed value, so a value repeated across the fleet, such as
     a calm 0.0, does not gather in one task.
     """
-    r = series_positions(readings(spark, data_dir))
+    r = series_positions(readings(spark, data_dir, ["wind_speed_mps"]))
     r = sequence.lag_rolling(r, SERIES_KEYS, "_pos", "wind_speed_mps", {"_prev": 1}, bucket_rows=bucket_rows)
     s, prev = F.col("wind_speed_mps"), F.col("_prev")
     start = s.isNotNull() & (prev.isNull() | (prev != s))
@@ -332,7 +332,7 @@ FROM b JOIN r USING (plant_id) GROUP BY ALL
 
 def winsorize_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant: exact 1% and 99% speed quantiles and how many readings lie outside them."""
-    r = readings(spark, data_dir)
+    r = readings(spark, data_dir, ["wind_speed_mps"])
     bounds = aggregate.quantile_bounds(r, ["plant_id"], "wind_speed_mps", CLIP_QUANTILES)
     s = F.col("wind_speed_mps")
     counts = r.join(bounds, "plant_id").groupBy("plant_id").agg(
@@ -344,7 +344,7 @@ def winsorize_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_winsorize_bounds(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per plant: the 1% and 99% speed quantiles from a bounded-memory sketch."""
-    return aggregate.approx_quantile_bounds(readings(spark, data_dir), ["plant_id"], "wind_speed_mps", CLIP_QUANTILES, accuracy)
+    return aggregate.approx_quantile_bounds(readings(spark, data_dir, ["wind_speed_mps"]), ["plant_id"], "wind_speed_mps", CLIP_QUANTILES, accuracy)
 
 
 CLIP_WIND_SPEED_SQL = f"""
@@ -368,7 +368,7 @@ def clipped_readings(r: DataFrame) -> DataFrame:
 
 def clip_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resolved reading with its speed clipped to the plant's quantile bounds."""
-    return clipped_readings(readings(spark, data_dir)).select("plant_id", "turbine_id", "dt", "wind_speed_mps")
+    return clipped_readings(readings(spark, data_dir, ["wind_speed_mps"])).select("plant_id", "turbine_id", "dt", "wind_speed_mps")
 
 
 # --- hourly and seasonal aggregates ---------------------------------------------------------
@@ -408,7 +408,7 @@ FROM ({RESOLVED_READINGS_SQL}) GROUP BY 1, 2, 3
 
 def climatology_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, month and hour of day: mean speed and direction over all history, unclipped."""
-    r = readings(spark, data_dir)
+    r = readings(spark, data_dir, ["wind_speed_mps", "wind_direction_degree"])
     return aggregate.month_hour_profile(r, ["plant_id"], "dt", ["wind_speed_mps", "wind_direction_degree"], "readings")
 
 
@@ -424,7 +424,7 @@ FROM ({RESOLVED_READINGS_SQL}) WINDOW w AS (PARTITION BY plant_id, turbine_id OR
 
 def lag_features(spark: SparkSession, data_dir: str, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Speed of the same turbine 1 and 24 readings earlier (counted in rows)."""
-    r = series_positions(readings(spark, data_dir))
+    r = series_positions(readings(spark, data_dir, ["wind_speed_mps"]))
     lags = {f"wind_speed_mps_lag{n}": n for n in LAG_ROWS}
     out = sequence.lag_rolling(r, SERIES_KEYS, "_pos", "wind_speed_mps", lags, bucket_rows=bucket_rows)
     return out.select("plant_id", "turbine_id", "dt", *lags)
@@ -443,13 +443,13 @@ ROLLING_OUTPUTS = {"roll_mean_24h": "mean", "roll_std_24h": "std", "roll_max_24h
 
 def rolling_stats(spark: SparkSession, data_dir: str, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Mean, sample deviation, maximum and minimum of each turbine's last 24 speeds."""
-    r = series_positions(readings(spark, data_dir))
+    r = series_positions(readings(spark, data_dir, ["wind_speed_mps"]))
     out = sequence.lag_rolling(r, SERIES_KEYS, "_pos", "wind_speed_mps", {}, ROLLING_ROWS, ROLLING_OUTPUTS, bucket_rows)
     return out.select("plant_id", "turbine_id", "dt", *ROLLING_OUTPUTS)
 
 
 def _filled_speed(spark: SparkSession, data_dir: str, mode: str, bucket_rows: int) -> DataFrame:
-    r = series_positions(readings(spark, data_dir))
+    r = series_positions(readings(spark, data_dir, ["wind_speed_mps"]))
     out = sequence.fill_gaps(r, SERIES_KEYS, "_pos", {"wind_speed_mps": mode}, bucket_rows)
     return out.select("plant_id", "turbine_id", "dt", "wind_speed_mps")
 
@@ -530,7 +530,7 @@ def plant_has_direction(r: DataFrame) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, cyclic-hour, direction and interaction features of every resolved reading."""
-    r = readings(spark, data_dir)
+    r = readings(spark, data_dir, ["wind_speed_mps", "wind_direction_degree"])
     r = r.join(plant_has_direction(r), "plant_id").withColumns(calendar_columns("dt"))
     r = r.withColumns(direction_columns(F.col("wind_direction_degree"), F.col("_has_dir")))
     r = r.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin"))

@@ -247,7 +247,7 @@ FROM m
 
 def _match(spark: SparkSession, data_dir: str, tolerance_micros: int | None) -> DataFrame:
     t = targets(spark, data_dir).select("plant_id", "end_datetime", "energy_kwh")
-    r = readings(spark, data_dir).select("plant_id", "dt", "turbine_id", "wind_speed_mps")
+    r = readings(spark, data_dir, ["wind_speed_mps"]).select("plant_id", "dt", "turbine_id", "wind_speed_mps")
     tie = [F.col("turbine_id").isNotNull(), F.col("turbine_id")]
     return asof_backward(t, r, ["plant_id"], "end_datetime", "dt", ["turbine_id", "wind_speed_mps"], tie, tolerance_micros)
 

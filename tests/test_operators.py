@@ -1,4 +1,4 @@
-"""Operators on small hand-made rows: worked examples and brute-force comparisons."""
+"""Operators on small hand-made rows (all made up for the tests): worked examples and brute-force comparisons."""
 
 from __future__ import annotations
 
