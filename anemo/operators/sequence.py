@@ -151,10 +151,29 @@ def fill_gaps(
     def known(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), F.struct(p.alias("p"), F.col(c).cast("double").alias("v")))
 
+    # First and last known (position, value) per bucket. min/max and min_by/max_by over the
+    # position keep fixed-width buffers, so this is a hash aggregation combined map-side.
     summary_aggs = []
     for i, c in enumerate(cols):
-        summary_aggs += [F.min(known(c)).alias(f"_sf{i}"), F.max(known(c)).alias(f"_sl{i}")]
+        at = F.when(F.col(c).isNotNull(), p)
+        v = F.col(c).cast("double")
+        summary_aggs += [
+            F.min(at).alias(f"_fp{i}"),
+            F.min_by(v, at).alias(f"_fv{i}"),
+            F.max(at).alias(f"_lp{i}"),
+            F.max_by(v, at).alias(f"_lv{i}"),
+        ]
     summary = d.groupBy(*keys, "_fb").agg(*summary_aggs)
+
+    def pair(pc: str, vc: str) -> Column:
+        return F.when(F.col(pc).isNotNull(), F.struct(F.col(pc).alias("p"), F.col(vc).alias("v")))
+
+    summary = summary.select(
+        *keys,
+        "_fb",
+        *[pair(f"_fp{i}", f"_fv{i}").alias(f"_sf{i}") for i in range(len(cols))],
+        *[pair(f"_lp{i}", f"_lv{i}").alias(f"_sl{i}") for i in range(len(cols))],
+    )
     earlier = Window.partitionBy(*keys).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.desc("_fb")).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
