@@ -1,0 +1 @@
+"""Readers with declared schemas, workbook decoding and the forecast file sink."""
