@@ -84,7 +84,7 @@ def cut(df: DataFrame) -> DataFrame:
     """
     path = os.path.join(job_dir(df.sparkSession, "_stages"), new_run_id())
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None, signature: dict | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None, s
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     point_latest(folder, version, {"signature": signature} if signature is not None else None)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def input_signature(paths: list[str]) -> list:

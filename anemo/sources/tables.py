@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -103,4 +104,11 @@ def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "energy_targets")
+    """Metered targets; a missing targets table reads as empty, so forecasts come out empty
+    instead of failing (missing telemetry, by contrast, fails the scan)."""
+    try:
+        return read_table(spark, data_dir, "energy_targets")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], TARGETS_SCHEMA)
