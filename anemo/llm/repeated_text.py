@@ -15,6 +15,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ TRIGGER_BYTES = 32
 #: Text that a task gathers before it sorts the strings of complete trigger groups.
 BLOCK_BYTES = 4 << 20
 
-PARSE_SCHEMA = "trigger bigint, phrase bigint, id bigint, start int, n int"
+PARSE_SCHEMA = "trigger bigint, phrase bigint, id bigint, start int, n int, repeated boolean"
 MARK_SCHEMA = "trigger bigint, id bigint, start int, n int, repeated boolean"
 
 
@@ -61,14 +62,27 @@ def parse(texts: tokens.Texts, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return least[start], spans.of(start, end + length - 1), text, start - texts.bounds[text], end - start
 
 
+def _later_copies(trigger: np.ndarray, phrase: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which phrases have an earlier copy among the given ones."""
+    order = np.lexsort((start, ids, phrase, trigger))
+    first = np.ones(len(order), bool)
+    first[1:] = (trigger[order][1:] != trigger[order][:-1]) | (phrase[order][1:] != phrase[order][:-1])
+    source = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    later = np.zeros(len(order), bool)
+    later[order] = (ids[order] != ids[source]) | (start[order] != start[source])
+    return later
+
+
 def _parse_rows(batches):
+    """The phrases; a copy of one in the same slice of text is already marked as repeated."""
     for batch in batches:
         for part in tokens.slices(batch.column(1)):
             trigger, phrase, text, start, n = parse(part)
             ids = batch.column(0).slice(part.first, len(part)).take(pa.array(text))
+            repeated = _later_copies(trigger, phrase, ids.to_numpy(), start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), ids, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-                names=["trigger", "phrase", "id", "start", "n"],
+                [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), ids, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(repeated)],
+                names=["trigger", "phrase", "id", "start", "n", "repeated"],
             )
 
 
@@ -83,9 +97,13 @@ def _mark(batches):
         return pa.RecordBatch.from_arrays([*(pa.array(c[keep]) for c in columns), pa.array(np.full(int(keep.sum()), repeated))], schema=schema)
 
     for batch in batches:
+        known = batch.column(5)
+        marked = batch.filter(known)
+        yield pa.RecordBatch.from_arrays([marked.column(c) for c in (0, 2, 3, 4, 5)], schema=schema)
+        batch = batch.filter(pc.invert(known))
         if not batch.num_rows:
             continue
-        trigger, phrase, ids, start, n = (c.to_numpy() for c in batch.columns)
+        trigger, phrase, ids, start, n = (c.to_numpy() for c in batch.columns[:5])
         columns = (trigger, ids, start, n)
         new_trigger, new_phrase = np.ones(len(trigger), bool), np.ones(len(trigger), bool)
         new_trigger[1:] = trigger[1:] != trigger[:-1]
@@ -176,7 +194,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     """(id, start, n): runs of ``n`` neighbouring 100-byte strings of ``texts`` (id, text as
     binary), of which each also starts at a smaller id, or earlier in the same text."""
     parsed = texts.where("id is not null").mapInArrow(_parse_rows, PARSE_SCHEMA)
-    marks = parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "id", "start").mapInArrow(_mark, MARK_SCHEMA)
+    place = F.when(F.col("repeated"), F.xxhash64("id", "start")).otherwise(F.col("trigger"))  # marked copies can go anywhere
+    marks = parsed.repartition(place).sortWithinPartitions("trigger", "phrase", "id", "start").mapInArrow(_mark, MARK_SCHEMA)
     marks = written(marks, "phrases")
     dictionary = marks.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("trigger", "start", "n")).alias("phrases"))
     content = texts.join(dictionary, "id", "left").mapInArrow(_phrase_texts, "trigger bigint, id bigint, start int, content binary")
