@@ -9,7 +9,9 @@ expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -23,8 +25,29 @@ MOST_DOCUMENTS, MOST_SHARE = 20, 0.001
 #: A document is depleted when furniture makes up more than this share of its characters.
 MOST_FURNITURE = 0.5
 
-#: Words in the union of 8-word windows that open at the sorted places: each adds at most 8.
-_COVERED = f"aggregate(places, struct(0L as n, {-WINDOW_WORDS} as last), (s, p) -> struct(s.n + least({WINDOW_WORDS}, p - s.last) as n, p as last), s -> s.n)"
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. A plain column may be computed anew at each
+    mention when the optimiser moves a filter, and so for each element inside a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words are inside 8-word windows that an array of words holds twice or more."""
+    windows = F.transform(F.slice(words, 1, F.size(words) - (WINDOW_WORDS - 1)), lambda _, i: F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)))
+    hash_at = lambda pairs, k: F.get(pairs, k)["hash"]
+
+    def covered(pairs: Column) -> Column:  # pairs of hash and place in order; each window adds at most 8 words
+        twice = F.filter(pairs, lambda x, k: x["hash"].eqNullSafe(hash_at(pairs, k - 1)) | x["hash"].eqNullSafe(hash_at(pairs, k + 1)))
+        start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW_WORDS).alias("last"))
+        step = lambda s, p: F.struct((s["n"] + F.least(F.lit(WINDOW_WORDS), p - s["last"])).alias("n"), p.alias("last"))
+        return F.aggregate(F.sort_array(F.transform(twice, lambda x: x["place"])), start, step, lambda s: s["n"])
+
+    def count(hashes: Column) -> Column:
+        pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _bound(pairs, covered)).otherwise(0)
+
+    return F.when(F.size(words) > WINDOW_WORDS, _bound(windows, count)).otherwise(0)
 
 
 def text_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -33,33 +56,19 @@ def text_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     Words are runs of anything but ASCII white space. ``n_repeat_words`` counts the words inside
     8-word windows that the text holds twice or more. A null text has no words.
     """
-    own = [F.col(c) for c in documents.columns]
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     bare = F.btrim(text, F.lit(_BLANKS))
+    words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"{BLANK}+"))
+    of_words = _bound(words, lambda w: F.struct(F.size(w).alias("n_words"), F.length(F.concat_ws("", w)).alias("word_chars"), repeated_words(w).alias("n_repeat_words")))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)) != "")
     counted = documents.select(
-        *own,
-        F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"{BLANK}+")).alias("_words"),
-        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        lines.alias("_lines"),
-    ).select(
-        *own,
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.concat_ws("", "_words")).cast("long").alias("word_chars"),
-        "n_symbols",
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(
-            F.size("_words") > WINDOW_WORDS,
-            F.expr(f"transform(slice(_words, 1, size(_words) - {WINDOW_WORDS - 1}), (w, i) -> xxhash64(slice(_words, i + 1, {WINDOW_WORDS})))"),
-        ).alias("_windows"),
-    )
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    repeated = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    return (
-        counted.select(*own, *counts, F.when(repeated, F.expr("sort_array(transform(_windows, (h, i) -> struct(h, i)))")).alias("_sorted"))
-        .select(*own, *counts, F.expr("sort_array(transform(filter(_sorted, (x, k) -> get(_sorted, k - 1).h <=> x.h or get(_sorted, k + 1).h <=> x.h), x -> x.i))").alias("places"))
-        .select(*own, *counts, F.coalesce(F.expr(_COVERED), F.lit(0)).cast("long").alias("n_repeat_words"))
+        *documents.columns,
+        of_words.alias("_words"),
+        (F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, ""))).alias("n_symbols"),
+        _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
     )
+    counts = {"n_words": "_words.n_words", "word_chars": "_words.word_chars", "n_symbols": "n_symbols", "n_dup_lines": "n_dup_lines", "n_repeat_words": "_words.n_repeat_words"}
+    return counted.select(*documents.columns, *(F.col(c).cast("long").alias(name) for name, c in counts.items()))
 
 
 def furniture(documents: DataFrame, id_column: str = "doc_id", host_column: str = "source", text_column: str = "text") -> DataFrame:
@@ -73,7 +82,7 @@ def furniture(documents: DataFrame, id_column: str = "doc_id", host_column: str
     line = """transform(lines, (x, i) -> struct(
         xxhash64(lower(regexp_replace(x, '[^\\\\p{L}]+', ' '))) as hash,
         xxhash64(substring_index(get(lines, i - 1), ' ', -1), substring_index(get(lines, i + 1), ' ', 1)) as around,
-        length(x) / n_chars as share, i as line, x rlike '\\\\p{L}' as has_letters))"""
+        length(x) / greatest(n_chars, 1) as share, i as line, x rlike '\\\\p{L}' as has_letters))"""
     lines = lines.select("id", "host", F.explode(F.expr(line)).alias("at")).select("id", "host", "at.*").where("has_letters").drop("has_letters")
     sizes = documents.groupBy(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host")).agg(F.count("*").alias("n_documents"))
     seen = lines.groupBy("host", "hash").agg(F.count_distinct("around").alias("n")).where(F.col("n") > MOST_DOCUMENTS)
