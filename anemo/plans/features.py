@@ -128,7 +128,7 @@ def feature_table(spark: SparkSession, data_dir: str, fill_scope: str = "plant",
     are unchanged since the last build, that build is returned instead of recomputing it.
     """
     signature = {
-        "inputs": runtime.input_signature([tables.table_path(data_dir, n) for n in FEATURE_INPUTS]),
+        "inputs": runtime.input_signature(spark, [tables.table_path(data_dir, n) for n in FEATURE_INPUTS]),
         "fill_scope": fill_scope,
         "bucket_rows": bucket_rows,
         "version": __version__,

@@ -1,27 +1,26 @@
 """Incremental jobs: date-by-date merges of telemetry and targets, and feature refreshes that
 recompute only plants with new deliveries.
 
-Merged tables are kept as committed delta folders plus one commit marker per merged date. The
-winner of a key is the greatest version by its priority tuple, a rule that is associative,
-commutative and idempotent: merging dates in order gives the same table as merging them at
-once, re-merging a date changes nothing, and a run that stops before writing a date's marker is
-resumed from that date. Reads take the greatest version per key over the committed deltas.
+Merged tables are kept as delta folders plus one record per merge of a date. The winner of a key is
+the greatest version by its priority tuple, a rule that is associative, commutative and idempotent:
+merging dates in order gives the same table as merging them at once, re-merging a date changes
+nothing, and a run that stops before writing a date's record is resumed from that date. A record
+holds a fingerprint of the date's rows; a date whose rows have changed since is merged again. Reads
+take the greatest version per key over the recorded deltas.
 
 The feature refresh keeps a manifest that maps each plant to the run folder holding its rows,
 and the cut-off of the last completed run. A run recomputes the plants with deliveries received
-after the previous cut-off (and workbook plants whose sheets changed), writes them to a new
-folder, and only then replaces the manifest, so a stopped run leaves the table as it was.
+after the previous cut-off, workbook plants whose sheets changed and plants registered since, writes
+them to a new folder, and only then replaces the manifest, so a stopped run leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from anemo import runtime
 from anemo.functions.columns import instant_to_local, nan_to_null_all
@@ -32,72 +31,61 @@ from anemo.plans.features import ENGINEER_FEATURES_SQL, FEATURE_COLUMNS, build_f
 from anemo.sources import tables
 
 
-def _write_json(path: str, value) -> None:
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(value, fh)
-    os.replace(tmp, path)
-
-
-def _read_json(path: str, default):
-    if not os.path.exists(path):
-        return default
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
-
-
 class DatedMergeTable:
-    """A keyed table fed one batch date at a time."""
+    """A keyed table fed one batch date (UTC date of column ``arrival``) at a time."""
 
-    def __init__(self, folder: str, keys: list[str], priority: list[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], priority: list[str], arrival: str):
+        self.spark = spark
         self.folder = folder
         self.keys = keys
         self.priority = priority
-        self.commits = os.path.join(folder, "_merged")
-        os.makedirs(self.commits, exist_ok=True)
-
-    def merged_dates(self) -> list[str]:
-        return sorted(n for n in os.listdir(self.commits) if not n.endswith(".tmp"))
-
-    def merge(self, batch: DataFrame, dates: list[str]) -> None:
-        """Merge the rows of ``dates`` (column ``_batch_date``) in date order.
-
-        Each date's winning rows are written as that date's delta, then the dates are
-        committed one by one in order. A date already committed is skipped.
-        """
-        todo = [d for d in sorted(dates) if d not in set(self.merged_dates())]
-        if not todo:
-            return
-        rows = batch.filter(F.col("_batch_date").isin(todo))
-        winners = latest_by_key(rows, self.keys + ["_batch_date"], self.priority)
-        attempt = os.path.join(self.folder, "deltas", f"attempt={uuid.uuid4().hex}")
-        winners.write.mode("errorifexists").partitionBy("_batch_date").parquet(attempt)
-        for d in todo:
-            _write_json(os.path.join(self.commits, d), {"delta": os.path.join(attempt, f"_batch_date={d}")})
-
-    def read(self, spark: SparkSession, columns: list[str]) -> DataFrame | None:
-        paths = [p for p in (_read_json(os.path.join(self.commits, d), {}).get("delta") for d in self.merged_dates()) if p and os.path.exists(p)]
+        self.arrival = arrival
+
+    def merges(self) -> list[dict]:
+        """The records of all merges (date, rows, delta) in date order."""
+        return [runtime.record(self.spark, self.folder, n) for n in runtime.record_names(self.spark, self.folder)]
+
+    def pending(self, batch: DataFrame) -> dict[str, str]:
+        """Dates of ``batch`` with rows that weren't merged yet, and the fingerprints of their rows."""
+        done = {(m["date"], m["rows"]) for m in self.merges()}
+        content = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")))
+        dates = batch.groupBy(_utc_date(self.arrival).alias("date")).agg(content.alias("rows")).filter("date IS NOT NULL").collect()
+        return {d["date"]: d["rows"] for d in sorted(dates) if (d["date"], d["rows"]) not in done}
+
+    def merge(self, batch: DataFrame, dates: dict[str, str]) -> None:
+        """Merge the rows of ``dates`` (as from :meth:`pending`): write each date's winning rows as a
+        delta of its own, then record the dates one by one in order."""
+        first, last = min(dates), max(dates)
+        after = _dt.date.fromisoformat(last) + _dt.timedelta(days=1)
+        arrived = F.col(self.arrival)
+        rows = batch.filter((arrived >= _utc_midnight(_dt.date.fromisoformat(first))) & (arrived < _utc_midnight(after)))
+        rows = rows.withColumn("_batch_date", _utc_date(self.arrival)).filter(F.col("_batch_date").isin(list(dates)))
+        run = runtime.new_run_id()
+        delta = f"{self.folder}/deltas/{run}"
+        latest_by_key(rows, self.keys + ["_batch_date"], self.priority).write.partitionBy("_batch_date").parquet(delta)
+        for d in sorted(dates):
+            runtime.add_record(self.spark, self.folder, f"{d}.{run}", {"date": d, "rows": dates[d], "delta": f"{delta}/_batch_date={d}"})
+
+    def merge_pending(self, batch: DataFrame, dates_per_job: int) -> None:
+        """Merge every pending date in order. One Spark job writes ``dates_per_job`` dates and scans
+        only their span of arrival times."""
+        pending = list(self.pending(batch).items())
+        for i in range(0, len(pending), dates_per_job):
+            self.merge(batch, dict(pending[i : i + dates_per_job]))
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        paths = [m["delta"] for m in self.merges()]
         if not paths:
-            return None
-        rows = spark.read.parquet(*paths).select(*columns)
-        return latest_by_key(rows, self.keys, self.priority)
+            return self.spark.createDataFrame([], schema)
+        return latest_by_key(self.spark.read.schema(schema).parquet(*paths), self.keys, self.priority)
 
 
 def _utc_date(ts: str) -> F.Column:
     return F.date_format(instant_to_local(ts, "UTC"), "yyyy-MM-dd")
 
 
-def _pending_dates(df: DataFrame, table: DatedMergeTable) -> list[str]:
-    dates = sorted(r["_batch_date"] for r in df.select("_batch_date").distinct().collect())
-    done = set(table.merged_dates())
-    return [d for d in dates if d not in done]
-
-
-def run_dated_merges(table: DatedMergeTable, batch: DataFrame, dates_per_job: int) -> None:
-    """Merge every pending date in order, ``dates_per_job`` dates per Spark job."""
-    pending = _pending_dates(batch, table)
-    for i in range(0, len(pending), dates_per_job):
-        table.merge(batch, pending[i : i + dates_per_job])
+def _utc_midnight(day: _dt.date) -> F.Column:
+    return F.lit(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc))
 
 
 def upsert_scada_batches(spark: SparkSession, data_dir: str, table_dir: str | None = None, dates_per_job: int = 31) -> DataFrame:
@@ -105,21 +93,17 @@ def upsert_scada_batches(spark: SparkSession, data_dir: str, table_dir: str | No
 
     A delivery replaces the stored version of its (plant, turbine, dt) only when it arrived
     later, or at the same time with a larger reading_id. Rows of unregistered plants are
-    quarantined. ``table_dir`` keeps the table between runs; a rerun resumes from the first
-    unmerged date. Returns the readings table.
+    quarantined. ``table_dir`` keeps the table between runs; a rerun merges the dates that are new
+    or have changed rows. Returns the readings table.
     """
-    base = table_dir or os.path.join(runtime.job_dir(spark, "upsert_scada"), runtime.new_run_id())
-    scada = tables.read_scada(spark, data_dir).withColumn("_batch_date", _utc_date("received_at"))
-    good, bad = known_plants(scada, tables.read_plants(spark, data_dir))
-    cols = tables.SCADA_SCHEMA.fieldNames()
-    readings = DatedMergeTable(os.path.join(base, "readings"), list(READING_KEY), list(READING_PRIORITY))
-    quarantine = DatedMergeTable(os.path.join(base, "quarantine"), ["reading_id"], ["received_at"])
-    run_dated_merges(quarantine, bad.select(*cols, "_batch_date"), dates_per_job)
-    run_dated_merges(readings, good.select(*cols, "_batch_date"), dates_per_job)
-    out = readings.read(spark, cols)
-    if out is None:
-        return spark.createDataFrame([], tables.SCADA_SCHEMA)
-    return nan_to_null_all(out)
+    base = table_dir or runtime.job_dir(spark, "upsert_scada", runtime.new_run_id())
+    good, bad = known_plants(tables.read_scada(spark, data_dir), tables.read_plants(spark, data_dir))
+    columns = tables.SCADA_SCHEMA.fieldNames()
+    quarantine = DatedMergeTable(spark, f"{base}/quarantine", ["reading_id"], ["received_at"], "received_at")
+    quarantine.merge_pending(bad.select(*columns), dates_per_job)
+    readings = DatedMergeTable(spark, f"{base}/readings", list(READING_KEY), list(READING_PRIORITY), "received_at")
+    readings.merge_pending(good.select(*columns), dates_per_job)
+    return nan_to_null_all(readings.read(tables.SCADA_SCHEMA))
 
 
 def upsert_energy_targets(spark: SparkSession, data_dir: str, table_dir: str | None = None, dates_per_job: int = 31) -> DataFrame:
@@ -129,19 +113,15 @@ def upsert_energy_targets(spark: SparkSession, data_dir: str, table_dir: str | N
     higher, or equal with a later publication, or both equal with a larger target_id. Rows
     without an hour end are rejected into their own table. Returns the targets table.
     """
-    base = table_dir or os.path.join(runtime.job_dir(spark, "upsert_targets"), runtime.new_run_id())
-    raw = tables.read_targets(spark, data_dir).withColumn("_batch_date", _utc_date("published_at"))
-    rejected = DatedMergeTable(os.path.join(base, "rejected"), ["target_id"], ["published_at"])
-    run_dated_merges(rejected, raw.filter(F.col("end_datetime").isNull()), dates_per_job)
+    base = table_dir or runtime.job_dir(spark, "upsert_targets", runtime.new_run_id())
+    raw = tables.read_targets(spark, data_dir)
+    rejected = DatedMergeTable(spark, f"{base}/rejected", ["target_id"], ["published_at"], "published_at")
+    rejected.merge_pending(raw.filter(F.col("end_datetime").isNull()), dates_per_job)
     good = raw.filter(F.col("end_datetime").isNotNull()).withColumn("end_datetime", instant_to_local("end_datetime"))
-    cols = ["plant_id", "end_datetime", "target_id", "energy_kwh", "revision", "published_at"]
-    targets = DatedMergeTable(os.path.join(base, "targets"), list(TARGET_KEY), list(TARGET_PRIORITY))
-    run_dated_merges(targets, good.select(*cols, "_batch_date"), dates_per_job)
-    out = targets.read(spark, cols)
-    schema = "plant_id bigint, end_datetime timestamp_ntz, target_id bigint, energy_kwh double, revision int"
-    if out is None:
-        return spark.createDataFrame([], schema)
-    return nan_to_null_all(out.select("plant_id", "end_datetime", "target_id", "energy_kwh", "revision"))
+    good = good.select("plant_id", "end_datetime", "target_id", "energy_kwh", "revision", "published_at")
+    targets = DatedMergeTable(spark, f"{base}/targets", list(TARGET_KEY), list(TARGET_PRIORITY), "published_at")
+    targets.merge_pending(good, dates_per_job)
+    return nan_to_null_all(targets.read(good.schema).drop("published_at"))
 
 
 # --- incremental feature refresh ------------------------------------------------------------
@@ -176,9 +156,7 @@ def _sheet_fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def refresh_features(spark: SparkSession, data_dir: str, cutoff: _dt.datetime, table_dir: str, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> list[int]:
     """One refresh run up to ``cutoff`` (an aware instant). Returns the recomputed plant ids."""
-    os.makedirs(table_dir, exist_ok=True)
-    state_path = os.path.join(table_dir, "_state.json")
-    state = _read_json(state_path, {"cutoff": None, "manifest": {}, "sheets": {}})
+    state = runtime.latest_record(spark, table_dir) or {"cutoff": None, "manifest": {}, "sheets": {}}
     prev = _dt.datetime.fromisoformat(state["cutoff"]) if state["cutoff"] else None
     scada = tables.read_scada(spark, data_dir).filter(F.col("received_at") <= F.lit(cutoff))
     if prev is not None:
@@ -186,22 +164,22 @@ def refresh_features(spark: SparkSession, data_dir: str, cutoff: _dt.datetime, t
     changed = {r["plant_id"] for r in scada.select("plant_id").distinct().collect()}
     sheets = _sheet_fingerprints(spark, data_dir)
     changed |= {int(p) for p, fp in sheets.items() if state["sheets"].get(p) != fp}
-    registered = {r["plant_id"] for r in tables.read_plants(spark, data_dir).select("plant_id").collect()}
-    changed &= registered
-    manifest = dict(state["manifest"])
+    registered = {r["plant_id"] for r in tables.read_plants(spark, data_dir).select("plant_id").distinct().collect() if r["plant_id"] is not None}
+    manifest = {p: run for p, run in state["manifest"].items() if int(p) in registered}
+    changed = (changed & registered) | {p for p in registered if str(p) not in manifest}
     if changed:
-        run = os.path.join(table_dir, "runs", runtime.new_run_id())
+        run = f"{table_dir}/runs/{runtime.new_run_id()}"
         rows = telemetry(spark, data_dir, received_by=cutoff, plant_ids=sorted(changed))
         build_features(rows, "plant", bucket_rows).write.mode("errorifexists").parquet(run)
         for p in changed:
             manifest[str(p)] = run
-    _write_json(state_path, {"cutoff": cutoff.isoformat(), "manifest": manifest, "sheets": sheets})
+    runtime.add_record(spark, table_dir, runtime.new_run_id(), {"cutoff": cutoff.isoformat(), "manifest": manifest, "sheets": sheets})
     return sorted(changed)
 
 
 def read_refreshed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The refreshed feature table: each plant's rows from the run its manifest entry names."""
-    state = _read_json(os.path.join(table_dir, "_state.json"), {"manifest": {}})
+    state = runtime.latest_record(spark, table_dir) or {"manifest": {}}
     by_run: dict[str, list[int]] = {}
     for p, run in state["manifest"].items():
         by_run.setdefault(run, []).append(int(p))
@@ -231,7 +209,7 @@ def refresh_features_incremental(spark: SparkSession, data_dir: str, cutoffs: li
     Runs once per cut-off (default: three runs ending at the last delivery) against
     ``table_dir`` (default: a new folder) and returns the table after the last run.
     """
-    folder = table_dir or os.path.join(runtime.job_dir(spark, "feature_refresh"), runtime.new_run_id())
+    folder = table_dir or runtime.job_dir(spark, "feature_refresh", runtime.new_run_id())
     for cutoff in cutoffs if cutoffs is not None else default_cutoffs(spark, data_dir):
         refresh_features(spark, data_dir, cutoff, folder)
     return read_refreshed(spark, folder).select(*REFRESH_COLUMNS)

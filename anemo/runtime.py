@@ -4,22 +4,20 @@ Everything goes under one shared folder, the cluster's ``spark.checkpoint.dir``.
 has none set gets a fresh local folder only when it runs in local mode; on a cluster the job
 refuses to guess, because a machine-local folder would not survive an executor loss.
 
-Writes never delete: each run writes a new version folder and then points ``_LATEST`` at it, so
-a rerun replaces the published output while a stopped run leaves the previous version in place.
+Each run writes a new version folder and then a record that names it, so a rerun replaces the
+published output while a stopped run leaves the previous version in place. Folders and records go
+through Hadoop's file systems and can be on any storage that Spark reads.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-_LATEST = "_LATEST"
-
+from pyspark.sql import functions as F
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs (the checkpoint directory).
@@ -30,18 +28,14 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return _strip_scheme(current)
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="anemo-")
     sc.setCheckpointDir(root)
-    return _strip_scheme(sc.getCheckpointDir() or root)
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    return sc.getCheckpointDir() or root
 
 
 def new_run_id() -> str:
@@ -52,26 +46,63 @@ def new_run_id() -> str:
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work root for one job's files."""
-    path = os.path.join(work_root(spark), "anemo", *parts)
-    os.makedirs(path, exist_ok=True)
-    return path
+    return "/".join([work_root(spark), "anemo", *parts])
+
+
+def _place(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, place = _place(spark, path)
+    return files.exists(place)
+
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _place(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
 
-def point_latest(folder: str, version: str, extra: dict | None = None) -> None:
-    """Atomically point ``folder/_LATEST`` at ``version``."""
-    tmp = os.path.join(folder, f".{_LATEST}.{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump({"version": version, **(extra or {})}, fh)
-    os.replace(tmp, os.path.join(folder, _LATEST))
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` in order, without hidden ones; none if it doesn't exist."""
+    files, place = _place(spark, folder)
+    if not files.exists(place):
+        return []
+    return sorted(n for n in (s.getPath().getName() for s in files.listStatus(place)) if not n.startswith("."))
 
-def latest_version(folder: str) -> dict | None:
-    """The record written by the last :func:`point_latest`, or None."""
-    path = os.path.join(folder, _LATEST)
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
+
+def add_record(spark: SparkSession, folder: str, name: str, value: dict) -> None:
+    """Keep ``value`` as record ``name`` of ``folder``. It appears whole or not at all."""
+    files, place = _place(spark, f"{folder}/_records/{name}")
+    _, draft = _place(spark, f"{folder}/_records/.{uuid.uuid4().hex}")
+    out = files.create(draft)
+    try:
+        out.write(json.dumps(value).encode("utf-8"))
+    finally:
+        out.close()
+    if not files.rename(draft, place):
+        raise OSError(f"could not write record {name} of {folder}")
+
+
+def record_names(spark: SparkSession, folder: str) -> list[str]:
+    return file_names(spark, f"{folder}/_records")
+
+
+def record(spark: SparkSession, folder: str, name: str) -> dict:
+    files, place = _place(spark, f"{folder}/_records/{name}")
+    source = files.open(place)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
+
+
+def latest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The record of ``folder`` with the greatest name, or None."""
+    names = record_names(spark, folder)
+    return record(spark, folder, names[-1]) if names else None
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -80,11 +111,15 @@ def cut(df: DataFrame) -> DataFrame:
     Used at stage boundaries of long jobs: later stages plan against a short lineage, a lost
     executor is recovered from the files instead of recomputing upstream shuffles, and a
     result read by several branches is computed once. (A reliable ``checkpoint()`` of a
-    DataFrame would compute its lineage twice, once to count and once to write.)
+    DataFrame would compute its lineage twice, once to count and once to write.) The files are
+    removed when the application ends.
     """
-    path = os.path.join(job_dir(df.sparkSession, "_stages"), new_run_id())
+    spark = df.sparkSession
+    path = job_dir(spark, "_stages", new_run_id())
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    files, place = _place(spark, path)
+    files.deleteOnExit(place)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None, signature: dict | None = None) -> DataFrame:
@@ -93,48 +128,36 @@ def publish(df: DataFrame, folder: str, partition_by: list[str] | None = None, s
     Re-reading cuts the lineage, so later stages start from the written files. ``signature``
     is stored with the version for :func:`reuse_or_publish`.
     """
-    os.makedirs(folder, exist_ok=True)
     version = new_run_id()
-    path = os.path.join(folder, version)
+    path = f"{folder}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    point_latest(folder, version, {"signature": signature} if signature is not None else None)
+    add_record(df.sparkSession, folder, version, {"version": version, "signature": signature})
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def input_signature(paths: list[str]) -> list:
-    """Size and modification time of every file under ``paths`` (files or folders)."""
-    out = []
-    for p in sorted(paths):
-        if os.path.isdir(p):
-            for root, _, files in sorted(os.walk(p)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    out.append([os.path.join(root, f), st.st_size, st.st_mtime_ns])
-        elif os.path.exists(p):
-            st = os.stat(p)
-            out.append([p, st.st_size, st.st_mtime_ns])
-        else:
-            out.append([p, None, None])
-    return out
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file under ``paths`` (files or folders) is added, removed or rewritten."""
+    present = [p for p in paths if exists(spark, p)]
+    if not present:
+        return ""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
+    return f"{found['n']}-{found['h']}"
 
 
 def reuse_or_publish(spark: SparkSession, folder: str, signature: dict, build) -> DataFrame:
     """The current version of the table in ``folder`` if it was built with ``signature``
     (same inputs, same settings); otherwise ``build()`` written as a new version."""
-    rec = latest_version(folder)
-    if rec is not None and rec.get("signature") == signature:
-        path = os.path.join(folder, rec["version"])
-        if os.path.isdir(path):
-            return spark.read.parquet(path)
+    rec = latest_record(spark, folder)
+    if rec is not None and rec["signature"] == signature and exists(spark, f"{folder}/{rec['version']}"):
+        return spark.read.parquet(f"{folder}/{rec['version']}")
     return publish(build(), folder, signature=signature)
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current version of a table written by :func:`publish`, or None."""
-    rec = latest_version(folder)
-    if rec is None:
-        return None
-    return spark.read.parquet(os.path.join(folder, rec["version"]))
+    rec = latest_record(spark, folder)
+    return None if rec is None else spark.read.parquet(f"{folder}/{rec['version']}")

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from anemo import runtime
 
@@ -18,12 +15,11 @@ def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
 
     Values are written exactly, white space included (Spark's CSV writer trims by default).
     The rows are range-sorted in parallel and then concatenated in partition order by a single
-    writer, which keeps the global order. Each run writes a new version folder and points
-    ``folder/_LATEST`` at it, so a rerun replaces the output as a whole. Returns the CSV path.
+    writer, which keeps the global order. Each run writes a new version folder and then a record
+    that names its file, so a rerun replaces the output as a whole. Returns the CSV path.
     """
-    os.makedirs(folder, exist_ok=True)
     version = runtime.new_run_id()
-    path = os.path.join(folder, version)
+    path = f"{folder}/{version}"
     ordered = df.orderBy(*order).select(*CSV_COLUMNS).coalesce(1)
     (
         ordered.write.mode("errorifexists")
@@ -35,13 +31,12 @@ def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
         .option("timestampFormat", TIME_FORMAT)
         .csv(path)
     )
-    parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
-    csv_path = parts[0] if parts else path
-    runtime.point_latest(folder, version, {"csv": csv_path})
-    return csv_path
+    name = next(n for n in runtime.file_names(df.sparkSession, path) if n.endswith(".csv"))
+    runtime.add_record(df.sparkSession, folder, version, {"csv": f"{path}/{name}"})
+    return f"{path}/{name}"
 
 
-def latest_forecast_csv(folder: str) -> str | None:
+def latest_forecast_csv(spark: SparkSession, folder: str) -> str | None:
     """Path of the CSV of the last completed run in ``folder``."""
-    rec = runtime.latest_version(folder)
-    return rec.get("csv") if rec else None
+    rec = runtime.latest_record(spark, folder)
+    return rec["csv"] if rec else None

@@ -7,8 +7,6 @@ inside a plan, and Catalyst can prune columns and push filters into the Parquet
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -83,7 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir`` (``<dir>/<name>.parquet``)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,26 +5,27 @@ A reading counts for the hour ``h`` that contains its ``dt`` only if it arrives
 grace). Among counted readings of one (plant, turbine, dt) the latest ``received_at`` wins,
 then the larger ``reading_id``.
 
-The stream is watermarked on arrival time. Each (plant, turbine, hour) keeps its winning
-readings in ``applyInPandasWithState`` and is emitted once the watermark passes the hour's
-deadline, so every hour is emitted once. Late rows go to a side table. When a finite input is
-drained, hours whose window is still open are flushed by the same rule in batch.
+Whether a reading is on time follows from the row alone, so files may arrive in any order. Each
+micro-batch keeps its winning readings as a delta. The latest arrival seen so far is the clock: hours
+whose deadline it has passed are emitted, and emitted again if an on-time reading of theirs comes in a
+later file. Late rows go to a side table. When the input is drained, hours still open are added.
 """
 
 from __future__ import annotations
 
-import json
-import os
+import datetime as _dt
+from zoneinfo import ZoneInfo
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from anemo import runtime
+from anemo.config import LOCAL_ZONE
 from anemo.functions.columns import MICROS_PER_HOUR, floor_ntz, local_to_epoch_micros, nan_to_null
-from anemo.operators.resolve import latest_by_key
-from anemo.streaming.ingest import _run, _state_dir, batch_table, stream_table
+from anemo.operators.resolve import READING_KEY, READING_PRIORITY
+from anemo.sources import tables
+from anemo.streaming.ingest import FILES_PER_BATCH, DeltaTable, _run, _state_dir, stream_table
 
 # The stream's result in SQL: on-time rows (arrival at most 2 hours after the hour ends, the
 # hour being Seoul time, UTC+9), the winning version per reading, then hourly means.
@@ -52,66 +53,68 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("readings", T.LongType()),
     ]
 )
-STATE_SCHEMA = "winners binary"
+HOUR_KEY = ["plant_id", "turbine_id", "hour_start"]
+EMITTED_SCHEMA = T.StructType(OUTPUT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
-def with_deadline(df: DataFrame, grace_hours: float) -> DataFrame:
-    """Add hour_start, ``_deadline_us`` (epoch microseconds) and ``on_time``."""
-    hour = floor_ntz(F.col("dt"))
-    deadline = local_to_epoch_micros(hour) + F.lit(MICROS_PER_HOUR) + F.lit(int(grace_hours * MICROS_PER_HOUR))
-    return (
-        df.withColumn("hour_start", hour)
-        .withColumn("_deadline_us", deadline)
-        .withColumn("on_time", F.unix_micros(F.col("received_at")) <= F.col("_deadline_us"))
-    )
+def deadline_micros(hour_start: F.Column, grace_hours: float) -> F.Column:
+    """The last instant, in epoch microseconds, at which a reading of the hour is on time."""
+    return local_to_epoch_micros(hour_start) + F.lit(MICROS_PER_HOUR) + F.lit(int(grace_hours * MICROS_PER_HOUR))
 
 
-def hourly_on_time(df: DataFrame, grace_hours: float = 2.0) -> DataFrame:
-    """The batch form of the stream's result, over telemetry rows ``df``."""
-    on_time = with_deadline(df, grace_hours).filter("on_time")
-    winners = latest_by_key(on_time.select("plant_id", "turbine_id", "dt", "received_at", "reading_id", "wind_speed_mps", "hour_start"),
-                            ["plant_id", "turbine_id", "dt"], ["received_at", "reading_id"])
-    return winners.groupBy("plant_id", "turbine_id", "hour_start").agg(
-        F.avg(nan_to_null(F.col("wind_speed_mps"))).alias("wind_speed_mps"), F.count(F.lit(1)).alias("readings")
-    )
+def with_deadline(df: DataFrame, grace_hours: float) -> DataFrame:
+    """Add ``_deadline_us`` and ``on_time``."""
+    late_from = deadline_micros(floor_ntz(F.col("dt")), grace_hours)
+    return df.withColumn("_deadline_us", late_from).withColumn("on_time", F.unix_micros("received_at") <= F.col("_deadline_us"))
 
 
-def _emit(key, winners: dict) -> pd.DataFrame:
-    speeds = [v[2] for v in winners.values() if v[2] is not None and v[2] == v[2]]
-    mean = sum(speeds) / len(speeds) if speeds else None
-    return pd.DataFrame(
-        {
-            "plant_id": [key[0]],
-            "turbine_id": [key[1]],
-            "hour_start": [pd.Timestamp(key[2])],
-            "wind_speed_mps": [mean],
-            "readings": [len(winners)],
-        }
+def hourly_means(winners: DataFrame) -> DataFrame:
+    """Mean speed and number of readings per turbine and hour."""
+    return winners.groupBy("plant_id", "turbine_id", floor_ntz(F.col("dt")).alias("hour_start")).agg(
+        F.avg(nan_to_null(F.col("wind_speed_mps"))).alias("wind_speed_mps"), F.count(F.lit(1)).alias("readings")
     )
 
 
-def _hour_state(key, batches, state):
-    """Keep the winning reading per dt of one (plant, turbine, hour); emit on timeout."""
-    if state.hasTimedOut:
-        rec = json.loads(state.get[0].decode("utf-8"))
-        state.remove()
-        yield _emit(key, rec["winners"])
-        return
-    rec = json.loads(state.get[0].decode("utf-8")) if state.exists else {"winners": {}, "deadline_ms": 0}
-    winners = rec["winners"]
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["_recv_us", "reading_id"])
-        for dt_us, recv_us, rid, speed, deadline_us in zip(pdf["_dt_us"], pdf["_recv_us"], pdf["reading_id"], pdf["wind_speed_mps"], pdf["_deadline_us"]):
-            k = str(int(dt_us))
-            cur = winners.get(k)
-            if cur is None or (int(recv_us), int(rid)) > (cur[0], cur[1]):
-                winners[k] = [int(recv_us), int(rid), None if pd.isna(speed) else float(speed)]
-            rec["deadline_ms"] = max(rec["deadline_ms"], int(deadline_us) // 1000)
-    state.update((json.dumps(rec).encode("utf-8"),))
-    state.setTimeoutTimestamp(max(rec["deadline_ms"], state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({c: [] for c in OUTPUT_SCHEMA.fieldNames()})
+class HourlyWind:
+    """The stream's tables under ``base``: winning readings, and emitted hours with the clock."""
+
+    def __init__(self, base: str, grace_hours: float):
+        self.grace_hours = grace_hours
+        self.readings = DeltaTable(f"{base}/readings", list(READING_KEY), list(READING_PRIORITY))
+        self.hours = DeltaTable(f"{base}/hours", HOUR_KEY, ["batch"])
+
+    def _starts_after(self, deadline_us: int) -> F.Column:
+        """Readings of hours whose deadline is after ``deadline_us``, as a bound on ``dt`` itself."""
+        instant = _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=deadline_us)
+        start = instant.astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None) - _dt.timedelta(hours=1 + self.grace_hours)
+        return F.col("dt") >= F.lit(start.replace(minute=0, second=0, microsecond=0).isoformat(" ")).cast("timestamp_ntz")
+
+    def _means(self, spark: SparkSession, since_us: int | None) -> DataFrame:
+        """Hourly means with their deadlines, for all hours or those with a deadline from ``since_us`` on."""
+        where = None if since_us is None else self._starts_after(since_us)
+        means = hourly_means(self.readings.read(spark, tables.SCADA_SCHEMA, where))
+        return means.withColumn("_deadline_us", deadline_micros(F.col("hour_start"), self.grace_hours))
+
+    def write_batch(self, on_time: DataFrame, batch_id: int) -> None:
+        spark = on_time.sparkSession
+        self.readings.write_batch(on_time.select(*tables.SCADA_SCHEMA.fieldNames()), batch_id)
+        seen = on_time.agg(F.max(F.unix_micros("received_at")).alias("clock"), F.min("_deadline_us").alias("first")).first()
+        if seen["clock"] is None:
+            return
+        before = (runtime.latest_record(spark, self.hours.folder) or {}).get("clock")
+        clock = max(seen["clock"], before or seen["clock"])
+        since = None if before is None else min(before, seen["first"])
+        closed = self._means(spark, since).filter(F.col("_deadline_us") < clock)
+        self.hours.write_batch(closed.drop("_deadline_us").withColumn("batch", F.lit(batch_id).cast("long")), batch_id, clock=clock)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Emitted hours, and those still open."""
+        clock = (runtime.latest_record(spark, self.hours.folder) or {}).get("clock")
+        if clock is None:
+            return spark.createDataFrame([], OUTPUT_SCHEMA)
+        still_open = self._means(spark, clock).filter(F.col("_deadline_us") >= clock)
+        columns = OUTPUT_SCHEMA.fieldNames()
+        return self.hours.read(spark, EMITTED_SCHEMA).select(*columns).unionByName(still_open.select(*columns))
 
 
 def stream_hourly_wind(
@@ -119,44 +122,17 @@ def stream_hourly_wind(
     data_dir: str,
     state_dir: str | None = None,
     grace_hours: float = 2.0,
-    disorder: str = "10 minutes",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Hourly mean wind speed per turbine from the telemetry stream, counting only readings
     that arrive within ``grace_hours`` after their hour ends.
 
-    ``disorder`` is how far arrival times may run out of order in the input before a row is
-    treated as behind the watermark. Returns the emitted hours once the input is drained, with
-    still-open hours flushed.
+    Returns the emitted hours once the input is drained, and the hours that are still open then.
     """
     base = _state_dir(spark, "hourly_wind", state_dir)
-    src = with_deadline(stream_table(spark, data_dir, "scada_readings"), grace_hours)
-    _run(
-        src.filter(~F.col("on_time")).drop("hour_start", "_deadline_us", "on_time").writeStream.format("parquet").option("path", os.path.join(base, "late")),
-        os.path.join(base, "checkpoints", "late"),
-    )
-    on_time = src.filter("on_time").select(
-        "plant_id",
-        "turbine_id",
-        "hour_start",
-        "received_at",
-        "reading_id",
-        "wind_speed_mps",
-        "_deadline_us",
-        (F.unix_micros(F.col("received_at"))).alias("_recv_us"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("dt")).alias("_dt_us"),
-    )
-    hourly = (
-        on_time.withWatermark("received_at", disorder)
-        .groupBy("plant_id", "turbine_id", "hour_start")
-        .applyInPandasWithState(_hour_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    out_path = os.path.join(base, "hourly")
-    _run(hourly.writeStream.format("parquet").option("path", out_path), os.path.join(base, "checkpoints", "hourly"))
-    emitted = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
-    batch = hourly_on_time(batch_table(spark, data_dir, "scada_readings"), grace_hours)
-    keys = ["plant_id", "turbine_id", "hour_start"]
-    e, b = emitted.alias("e"), batch.alias("b")
-    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys]
-    open_hours = b.join(e, cond, "left_anti")
-    return emitted.unionByName(open_hours.select(*OUTPUT_SCHEMA.fieldNames()))
-
+    src = with_deadline(stream_table(spark, data_dir, "scada_readings", files_per_batch), grace_hours)
+    late = src.filter(~F.col("on_time")).select(*tables.SCADA_SCHEMA.fieldNames())
+    _run(late.writeStream.format("parquet").option("path", f"{base}/late"), f"{base}/checkpoints/late")
+    table = HourlyWind(base, grace_hours)
+    _run(src.filter("on_time").writeStream.foreachBatch(table.write_batch), f"{base}/checkpoints/hourly")
+    return table.result(spark)

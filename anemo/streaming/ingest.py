@@ -1,12 +1,10 @@
 """Streaming ingestion: telemetry and metered energy kept current as deliveries arrive.
 
-Both streams are stateful aggregations keyed by the business key that keep
-``max(struct(priority..., payload...))``, the same rule as the batch resolution, so the result
-does not depend on how the stream is cut into micro-batches. Spark's state store and the
-query checkpoint make restarts exactly-once. Updated keys of each micro-batch are written by
-``foreachBatch`` as a new delta folder, committed by a marker file only after the write
-succeeded; a batch replayed after a failure finds its marker and is skipped. Reading the table
-takes the greatest version per key over all committed deltas.
+Each micro-batch writes the greatest version of every business key it holds as a new delta folder,
+recorded only after the write succeeded; a batch replayed after a failure finds its record and is
+skipped. Reading the table takes the greatest version per key over all deltas, the same rule as the
+batch resolution. So the result does not depend on how the stream is cut into micro-batches, and no
+state has to hold the keys seen so far.
 
 Rows of unknown plants (telemetry) and rows without an hour end (targets) go to side tables
 through file sinks, which are exactly-once as well.
@@ -14,7 +12,6 @@ through file sinks, which are exactly-once as well.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,69 +20,51 @@ from pyspark.sql import types as T
 
 from anemo import runtime
 from anemo.functions.columns import instant_to_local, nan_to_null_all
-from anemo.operators.resolve import READING_KEY, READING_PRIORITY, TARGET_KEY, TARGET_PRIORITY, latest_by_key
+from anemo.operators.resolve import READING_KEY, READING_PRIORITY, TARGET_KEY, TARGET_PRIORITY, known_plants, latest_by_key
 from anemo.sources import tables
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read input table ``name`` of ``data_dir`` as a stream with its declared schema.
+#: How many new files a micro-batch takes unless the caller says otherwise.
+FILES_PER_BATCH = 1000
 
-    Files ``<name>*.parquet`` of the folder are taken in order, ``files_per_batch`` at a time,
-    so new delivery files dropped next to the first one are picked up by the running query.
-    """
-    return (
-        spark.readStream.schema(tables.SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read input table ``name`` of ``data_dir`` as a stream with its declared schema.
 
-def batch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same files as :func:`stream_table`, read as a batch."""
-    return spark.read.schema(tables.SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    The table is the folder ``<name>.parquet`` with part files, or else the files ``<name>*.parquet``
+    of ``data_dir``. New files there are picked up by the running query, ``files_per_batch`` at a time.
+    """
+    source = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if runtime.is_folder(spark, tables.table_path(data_dir, name)):
+        return source.parquet(tables.table_path(data_dir, name))
+    return source.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
 class DeltaTable:
-    """A keyed table written as committed delta folders, one per micro-batch."""
+    """A keyed table written as recorded delta folders, one per micro-batch."""
 
     def __init__(self, folder: str, keys: list[str], priority: list[str]):
         self.folder = folder
         self.keys = keys
         self.priority = priority
-        os.makedirs(os.path.join(folder, "_commits"), exist_ok=True)
-
-    def _marker(self, batch_id: int) -> str:
-        return os.path.join(self.folder, "_commits", f"{batch_id:012d}")
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's updated rows unless that batch was committed already."""
-        if os.path.exists(self._marker(batch_id)):
+    def write_batch(self, df: DataFrame, batch_id: int, **facts) -> None:
+        """Write one micro-batch's winning rows, and ``facts`` about it, unless that was done already."""
+        spark, name = df.sparkSession, f"{batch_id:012d}"
+        if name in runtime.record_names(spark, self.folder):
             return
-        attempt = os.path.join(self.folder, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(attempt)
-        tmp = self._marker(batch_id) + f".{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(attempt)
-        os.replace(tmp, self._marker(batch_id))
-
-    def committed(self) -> list[str]:
-        commits = os.path.join(self.folder, "_commits")
-        out = []
-        for name in sorted(os.listdir(commits)):
-            if name.endswith(".tmp"):
-                continue
-            with open(os.path.join(commits, name), encoding="utf-8") as fh:
-                out.append(fh.read().strip())
-        return out
-
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The current table: the greatest version per key over all committed deltas."""
-        paths = self.committed()
-        if not paths:
+        delta = f"{self.folder}/deltas/{name}-{uuid.uuid4().hex}"
+        latest_by_key(df, self.keys, self.priority).write.parquet(delta)
+        runtime.add_record(spark, self.folder, name, {"delta": delta, **facts})
+
+    def read(self, spark: SparkSession, schema: T.StructType, where: F.Column | None = None) -> DataFrame:
+        """The current table: the greatest version per key over all deltas. ``where`` may only use
+        key columns, and reaches the scan."""
+        deltas = [runtime.record(spark, self.folder, n)["delta"] for n in runtime.record_names(spark, self.folder)]
+        if not deltas:
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).parquet(*paths)
-        return latest_by_key(rows, self.keys, self.priority)
+        rows = spark.read.schema(schema).parquet(*deltas)
+        return latest_by_key(rows if where is None else rows.filter(where), self.keys, self.priority)
 
 
 def _run(query_builder, checkpoint: str):
@@ -95,10 +74,10 @@ def _run(query_builder, checkpoint: str):
 
 
 def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
-    return state_dir or os.path.join(runtime.job_dir(spark, "streams", name), runtime.new_run_id())
+    return state_dir or runtime.job_dir(spark, "streams", name, runtime.new_run_id())
 
 
-def stream_scada_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_scada_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest telemetry continuously into a readings table with the latest version of every
     (plant, turbine, dt); rows of unregistered plants go to a quarantine table.
 
@@ -107,20 +86,10 @@ def stream_scada_ingest(spark: SparkSession, data_dir: str, state_dir: str | Non
     the readings table.
     """
     base = _state_dir(spark, "scada_ingest", state_dir)
-    plants = tables.read_plants(spark, data_dir).select("plant_id").filter(F.col("plant_id").isNotNull()).distinct()
-    src = stream_table(spark, data_dir, "scada_readings")
-    known = src.join(plants, "plant_id", "left_semi")
-    unknown = src.join(plants, "plant_id", "left_anti")
-    _run(
-        unknown.writeStream.format("parquet").option("path", os.path.join(base, "quarantine")),
-        os.path.join(base, "checkpoints", "quarantine"),
-    )
-    cols = [c for c in tables.SCADA_SCHEMA.fieldNames() if c not in READING_KEY]
-    order = list(READING_PRIORITY) + [c for c in cols if c not in READING_PRIORITY]
-    agg = known.groupBy(*READING_KEY).agg(F.max(F.struct(*order)).alias("_v"))
-    flat = agg.select(*READING_KEY, *[F.col(f"_v.{c}").alias(c) for c in order]).select(*tables.SCADA_SCHEMA.fieldNames())
-    table = DeltaTable(os.path.join(base, "readings"), list(READING_KEY), list(READING_PRIORITY))
-    _run(flat.writeStream.outputMode("update").foreachBatch(table.write_batch), os.path.join(base, "checkpoints", "readings"))
+    known, unknown = known_plants(stream_table(spark, data_dir, "scada_readings", files_per_batch), tables.read_plants(spark, data_dir))
+    _run(unknown.writeStream.format("parquet").option("path", f"{base}/quarantine"), f"{base}/checkpoints/quarantine")
+    table = DeltaTable(f"{base}/readings", list(READING_KEY), list(READING_PRIORITY))
+    _run(known.select(*tables.SCADA_SCHEMA.fieldNames()).writeStream.foreachBatch(table.write_batch), f"{base}/checkpoints/readings")
     return nan_to_null_all(table.read(spark, tables.SCADA_SCHEMA))
 
 
@@ -136,7 +105,7 @@ TARGET_TABLE_SCHEMA = T.StructType(
 )
 
 
-def stream_target_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_target_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the targets table current from the stream of published and corrected energy.
 
     Per (plant, local hour end) the highest revision wins, then the latest publication, then
@@ -144,16 +113,10 @@ def stream_target_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     Returns plant_id, end_datetime, target_id, energy_kwh, revision once the input is drained.
     """
     base = _state_dir(spark, "target_upsert", state_dir)
-    src = stream_table(spark, data_dir, "energy_targets")
-    _run(
-        src.filter(F.col("end_datetime").isNull()).writeStream.format("parquet").option("path", os.path.join(base, "rejected")),
-        os.path.join(base, "checkpoints", "rejected"),
-    )
+    src = stream_table(spark, data_dir, "energy_targets", files_per_batch)
+    _run(src.filter(F.col("end_datetime").isNull()).writeStream.format("parquet").option("path", f"{base}/rejected"), f"{base}/checkpoints/rejected")
     good = src.filter(F.col("end_datetime").isNotNull()).withColumn("end_datetime", instant_to_local("end_datetime"))
-    order = list(TARGET_PRIORITY) + ["energy_kwh"]
-    agg = good.groupBy(*TARGET_KEY).agg(F.max(F.struct(*order)).alias("_v"))
-    flat = agg.select(*TARGET_KEY, *[F.col(f"_v.{c}").alias(c) for c in order]).select(*TARGET_TABLE_SCHEMA.fieldNames())
-    table = DeltaTable(os.path.join(base, "targets"), list(TARGET_KEY), list(TARGET_PRIORITY))
-    _run(flat.writeStream.outputMode("update").foreachBatch(table.write_batch), os.path.join(base, "checkpoints", "targets"))
+    table = DeltaTable(f"{base}/targets", list(TARGET_KEY), list(TARGET_PRIORITY))
+    _run(good.select(*TARGET_TABLE_SCHEMA.fieldNames()).writeStream.foreachBatch(table.write_batch), f"{base}/checkpoints/targets")
     out = nan_to_null_all(table.read(spark, TARGET_TABLE_SCHEMA))
     return out.select("plant_id", "end_datetime", "target_id", "energy_kwh", "revision")

@@ -35,8 +35,8 @@ def test_feature_table_is_reused_while_inputs_are_unchanged(spark, sf0001):
 
     FE.engineer_features(spark, sf0001)
     folder = runtime.job_dir(spark, "features_plant")
-    first = runtime.latest_version(folder)["version"]
+    first = runtime.latest_record(spark, folder)["version"]
     FE.engineer_features(spark, sf0001)
-    assert runtime.latest_version(folder)["version"] == first
+    assert runtime.latest_record(spark, folder)["version"] == first
     FE.engineer_features(spark, sf0001, bucket_rows=50)
-    assert runtime.latest_version(folder)["version"] != first
+    assert runtime.latest_record(spark, folder)["version"] != first

@@ -34,7 +34,7 @@ def test_scada_stream_equals_batch_ingest(spark, sf001):
 def test_scada_stream_in_many_batches_with_a_restart(spark, sf0001):
     folder = split_copy(sf0001, ["scada_readings"], 5)
     state = tempfile.mkdtemp(prefix="anemo-stream-state-")
-    first = ingest.stream_scada_ingest(spark, folder, state_dir=state)
+    first = ingest.stream_scada_ingest(spark, folder, state_dir=state, files_per_batch=2)
     again = ingest.stream_scada_ingest(spark, folder, state_dir=state)
     expected = duck(sf0001, INGEST_SCADA_READINGS_SQL)
     assert_same(first, expected)
@@ -45,6 +45,18 @@ def test_target_stream_equals_batch_resolution(spark, odd_dir):
     assert_same(ingest.stream_target_upsert(spark, odd_dir), duck(odd_dir, RESOLVED_TARGETS_SQL))
 
 
-def test_hourly_wind_stream_equals_sql(spark, sf0001):
-    folder = split_copy(sf0001, ["scada_readings"], 3)
-    assert_same(hourly.stream_hourly_wind(spark, folder), duck(sf0001, hourly.STREAM_HOURLY_WIND_SQL))
+def test_streams_read_tables_that_are_folders_of_part_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="anemo-stream-in-")
+    for name in ("plants", "scada_readings", "energy_targets"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same(ingest.stream_scada_ingest(spark, f"file:{folder}"), duck(sf0001, INGEST_SCADA_READINGS_SQL))
+    assert_same(ingest.stream_target_upsert(spark, folder, files_per_batch=1), duck(sf0001, RESOLVED_TARGETS_SQL))
+
+
+def test_hourly_wind_counts_every_reading_that_is_on_time_whatever_the_file_order(spark, sf0001):
+    """The table's order has nothing to do with arrival, so the files overlap in arrival time."""
+    folder = split_copy(sf0001, ["scada_readings"], 4)
+    state = tempfile.mkdtemp(prefix="anemo-stream-state-")
+    expected = duck(sf0001, hourly.STREAM_HOURLY_WIND_SQL)
+    assert_same(hourly.stream_hourly_wind(spark, folder, state_dir=state, files_per_batch=1), expected)
+    assert_same(hourly.stream_hourly_wind(spark, folder, state_dir=state), expected)
