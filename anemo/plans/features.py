@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anemo import __version__, runtime
-from anemo.config import LAG_ROWS, ROLLING_ROWS
+from anemo.config import HORIZON_END, HORIZON_START, LAG_ROWS, ROLLING_ROWS
 from anemo.functions.columns import calendar_columns, direction_columns, ntz_epoch_micros
 from anemo.operators import sequence
 from anemo.operators.asof import asof_backward
@@ -202,15 +202,22 @@ FUTURE_COLUMNS = (
 FUTURE_FILLED = tuple(c for c in FUTURE_COLUMNS if c not in ("plant_id", "dt", "turbine_id", "month", "hour", "is_weekend"))
 
 
-def future_inputs(spark: SparkSession, plants: DataFrame, features: DataFrame, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Model inputs for every forecast hour and expandable turbine of each plant in ``plants``
+def future_inputs(
+    spark: SparkSession,
+    plants: DataFrame,
+    features: DataFrame,
+    bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS,
+    start: str = HORIZON_START,
+    end: str = HORIZON_END,
+) -> DataFrame:
+    """Model inputs for every forecast hour from ``start`` to ``end`` and expandable turbine of each plant in ``plants``
     (valid plants with their parities), from the month-by-hour profile of ``features`` in the
     forecast-parity months.
 
     Remaining gaps (profile cells without history) are filled per plant in (dt, turbine_id)
     order: linearly by row position, then with the next value, then the previous.
     """
-    base = horizon_with_profile(spark, plants, features)
+    base = horizon_with_profile(spark, plants, features, start, end)
     has_dir = plant_has_direction(features)
     base = base.join(has_dir, "plant_id", "left").withColumn("_has_dir", F.coalesce("_has_dir", F.lit(False)))
     cal = calendar_columns("dt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.config import EXPAND_PREFIX, UNKNOWN_TURBINE
+from anemo.config import EXPAND_PREFIX, HORIZON_END, HORIZON_START, UNKNOWN_TURBINE
 from anemo.functions.columns import nan_to_null
 from anemo.operators import aggregate
 from anemo.operators.spine import horizon_hours, plant_horizon
@@ -73,10 +73,10 @@ def forecast_month_profile(profile_source: DataFrame, plants: DataFrame) -> Data
     return aggregate.month_hour_profile(src, ["plant_id"], "dt", ["wind_speed_mps", "wind_direction_degree"])
 
 
-def horizon_with_profile(spark: SparkSession, plants: DataFrame, profile_source: DataFrame) -> DataFrame:
+def horizon_with_profile(spark: SparkSession, plants: DataFrame, profile_source: DataFrame, start: str = HORIZON_START, end: str = HORIZON_END) -> DataFrame:
     """Horizon hours of valid plants with their (month, hour) profile: plant_id, dt, month,
     hour, wind_speed_mps, wind_direction_degree; NULL where the cell has no rows."""
-    hours = plant_horizon(spark, plants)
+    hours = plant_horizon(spark, plants, start=start, end=end)
     prof = forecast_month_profile(profile_source, plants)
     return hours.join(prof, ["plant_id", "month", "hour"], "left").select(
         "plant_id", "dt", "month", "hour", "wind_speed_mps", "wind_direction_degree"

@@ -6,7 +6,7 @@ the same result in plain SQL over the input tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemo import runtime
@@ -584,3 +584,42 @@ def vocabulary_of(telemetry: DataFrame) -> DataFrame:
 def turbine_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's turbine indicator columns: the width and order of its one-hot encoding."""
     return vocabulary_of(tables.read_scada(spark, data_dir))
+
+
+# --- performance ---------------------------------------------------------------------------
+
+# A plant's usual power at a wind speed is the mean of its readings in the same 0.5 m/s bin.
+TURBINE_POWER_SHORTFALL_SQL = f"""
+WITH u AS (
+  SELECT plant_id, turbine_id, CAST(date_trunc('month', dt) AS DATE) AS month_start, floor(wind_speed_mps * 2) AS bin, active_power_kw AS kw
+  FROM ({RESOLVED_READINGS_SQL})
+  WHERE turbine_id IS NOT NULL AND isfinite(wind_speed_mps) AND isfinite(active_power_kw)
+),
+b AS (SELECT *, avg(kw) OVER (PARTITION BY plant_id, bin) AS usual FROM u)
+SELECT plant_id, turbine_id, month_start, count(*) AS readings, avg(kw) AS actual_kw, avg(usual) AS usual_kw,
+       CASE WHEN avg(usual) <> 0 THEN avg(kw) / avg(usual) END AS performance
+FROM b GROUP BY 1, 2, 3
+"""
+
+
+def turbine_power_shortfall(spark: SparkSession, data_dir: str, bin_mps: float = 0.5) -> DataFrame:
+    """Each turbine's mean power per month against what is usual at its plant for the same wind.
+    ``performance`` below 1 is a shortfall.
+
+    Readings are summed per turbine, month and speed bin first, so the plant-wide means are taken
+    over a few sums instead of all readings.
+    """
+    infinite = [F.lit(float("inf")), F.lit(float("-inf"))]
+    used = resolve_readings(tables.read_scada(spark, data_dir)).filter(
+        F.col("turbine_id").isNotNull() & ~F.col("wind_speed_mps").isin(infinite) & ~F.col("active_power_kw").isin(infinite)
+    )
+    month = F.trunc("dt", "month").alias("month_start")
+    cells = used.groupBy("plant_id", "turbine_id", month, F.floor(F.col("wind_speed_mps") / bin_mps).alias("bin")).agg(
+        F.count("*").alias("n"), F.sum("active_power_kw").alias("kw")
+    )
+    same_wind = Window.partitionBy("plant_id", "bin")
+    cells = cells.withColumn("usual", F.col("n") * F.sum("kw").over(same_wind) / F.sum("n").over(same_wind))
+    months = cells.groupBy("plant_id", "turbine_id", "month_start").agg(
+        F.sum("n").alias("readings"), (F.sum("kw") / F.sum("n")).alias("actual_kw"), (F.sum("usual") / F.sum("n")).alias("usual_kw")
+    )
+    return months.withColumn("performance", F.when(F.col("usual_kw") != 0, F.col("actual_kw") / F.col("usual_kw")))

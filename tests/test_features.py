@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
+from anemo import runtime
 from anemo.plans import features as FE
 from tests.conftest import assert_same, duck
 
@@ -31,8 +34,6 @@ def test_small_buckets_give_the_same_features(spark, sf001):
 
 
 def test_feature_table_is_reused_while_inputs_are_unchanged(spark, sf0001):
-    from anemo import runtime
-
     FE.engineer_features(spark, sf0001)
     folder = runtime.job_dir(spark, "features_plant")
     first = runtime.latest_record(spark, folder)["version"]
@@ -40,3 +41,15 @@ def test_feature_table_is_reused_while_inputs_are_unchanged(spark, sf0001):
     assert runtime.latest_record(spark, folder)["version"] == first
     FE.engineer_features(spark, sf0001, bucket_rows=50)
     assert runtime.latest_record(spark, folder)["version"] != first
+
+
+def test_signature_follows_changed_files_under_uris(spark, sf0001):
+    folder = "file:" + tempfile.mkdtemp(prefix="anemo-signature-")
+    paths = [f"{folder}/plants.parquet", f"{folder}/missing.parquet"]
+    empty = runtime.input_signature(spark, paths)
+    plants = spark.read.parquet(f"{sf0001}/plants.parquet")
+    plants.write.parquet(paths[0])
+    one = runtime.input_signature(spark, paths)
+    assert runtime.input_signature(spark, paths) == one != empty
+    plants.write.mode("append").parquet(paths[0])
+    assert runtime.input_signature(spark, paths) != one

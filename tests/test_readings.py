@@ -27,6 +27,7 @@ CASES = [
     (R.forward_fill, R.FORWARD_FILL_SQL),
     (R.calendar_features, R.CALENDAR_FEATURES_SQL),
     (R.turbine_vocabulary, R.TURBINE_VOCABULARY_SQL),
+    (R.turbine_power_shortfall, R.TURBINE_POWER_SHORTFALL_SQL),
 ]
 
 
