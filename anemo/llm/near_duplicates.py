@@ -212,10 +212,11 @@ def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_
         likely = likely.mapInArrow(_likely, pair_schema)
         full = likely.join(sides(sets, "a"), "a").join(sides(sets, "b"), "b").select("a", "b", "shingles_a", "shingles_b")
         links = written(full.mapInArrow(_similar, pair_schema), "links")
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        if links.isEmpty():
+        if not links.isEmpty():
+            groups = written(merged_groups(groups, links), "groups")
+        elif tested is not None:
             break
-        groups = written(merged_groups(groups, links), "groups")
+        tested = pairs if tested is None else tested.unionAll(pairs)
     found = members.join(groups.withColumnRenamed("id", "class"), "class", "left")
     return found.select("id", "n_shingles", F.coalesce("group", "class", "id").alias("group"))
 

@@ -104,3 +104,16 @@ def test_licence_texts_are_found_in_any_layout(spark, make_documents):
     rows = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.find_licences(make_documents(texts), known).collect()}
     assert rows == {1: ("ISC", ["ISC"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
     assert licences.find_licences(make_documents([]), known).count() == 0
+
+
+def test_links_between_documents_that_share_most_of_their_text(make_documents):
+    """All documents hold one long passage, and the few that are near duplicates are still found."""
+    passage = prose(50, 150, 150)
+    texts = {}
+    for k in range(150):
+        own = prose(1000 + k, 50, 50)
+        texts[2 * k] = f"{passage} {own}"
+        texts[2 * k + 1] = f"{passage} {own.rsplit(' ', 20)[0]} {prose(2000 + k, 20, 20)}"
+    assert len(shingles(texts[0]) & shingles(texts[2])) * 100 < 75 * len(shingles(texts[0]) | shingles(texts[2]))
+    rows = near_duplicates.find_near_duplicates(make_documents(texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in texts}
