@@ -24,64 +24,54 @@ def quantile_bounds(
     lower: str = "lower_mps",
     upper: str = "upper_mps",
     accuracy: int = 100_000,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per key, by linear interpolation between order statistics
-    at position q·(n−1); NULLs ignored; keys with no value have no row.
+    at position q·(n−1); NULLs ignored; keys with no value have no row. ``count_as`` adds n.
 
-    Memory per key stays bounded however many rows or distinct values a key has:
-
-    1. a mergeable sketch (``percentile_approx``) gives, per key and quantile, a value bracket
-       that holds the two order statistics around q·(n−1) (rank error at most n/``accuracy``
-       on each side), together with the count of rows below the bracket;
-    2. only rows inside the bracket (about 4n/``accuracy`` per key) are ranked exactly, by a
-       window per (key, quantile);
-    3. a key whose bracket misses its order statistics (possible only through heavy ties at
-       the bracket edges) is computed with Spark's exact ``percentile`` instead.
+    Rows are first counted per distinct value, so ties never gather in one task. A mergeable sketch
+    then gives a bracket of values around each position, and only the distinct values inside it are
+    ranked, by a window that can spill. Should a bracket miss its position, all distinct values of
+    that key are ranked the same way.
     """
     keys = list(keys)
-    x = F.col(value)
-    v = df.filter(x.isNotNull()).select(*keys, x.cast("double").alias("_x"))
-    eps = 2.0 / accuracy
-    probes = []
-    for q in quantiles:
-        probes += [max(0.0, q - eps), min(1.0, q + eps)]
+    v = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    counts = v.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    eps = 4.0 / accuracy
+    probes = [min(1.0, max(0.0, q + side)) for q in quantiles for side in (-eps, eps)]
     stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", probes, accuracy).alias("_pa"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    per_q = stats.select(*keys, "_n", F.posexplode(qs).alias("_qi", "_q"), "_pa")
-    per_q = per_q.select(
-        *keys,
-        "_n",
-        "_qi",
-        "_q",
-        F.element_at("_pa", F.col("_qi") * 2 + 1).alias("_lo"),
-        F.element_at("_pa", F.col("_qi") * 2 + 2).alias("_hi"),
-    ).withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
-    per_q = per_q.withColumn("_k", F.floor("_pos").cast("long"))
-    joined = v.join(per_q, keys)
-    below = joined.groupBy(*keys, "_qi").agg(F.sum(F.when(F.col("_x") < F.col("_lo"), 1).otherwise(0)).cast("long").alias("_below"))
-    inside = joined.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    w = Window.partitionBy(*keys, "_qi").orderBy("_x")
-    ranked = inside.join(below, keys + ["_qi"]).withColumn("_r", F.col("_below") + F.row_number().over(w) - 1)
-    picked = ranked.filter((F.col("_r") == F.col("_k")) | (F.col("_r") == F.col("_k") + 1))
-    exact = picked.groupBy(*keys, "_qi").agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_k").alias("_k"),
-        F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_r") == F.col("_k"), F.col("_x"))).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("_k") + 1, F.col("_x"))).alias("_b"),
-    )
-    complete = exact.filter(F.col("_a").isNotNull() & (F.col("_b").isNotNull() | (F.col("_k") + 1 >= F.col("_n"))))
-    interp = F.col("_a") + (F.col("_pos") - F.col("_k")) * F.coalesce(F.col("_b") - F.col("_a"), F.lit(0.0))
-    found = complete.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_found"),
-        F.max(F.when(F.col("_qi") == 0, interp)).alias(lower),
-        F.max(F.when(F.col("_qi") == 1, interp)).alias(upper),
+    brackets = [
+        F.struct(F.lit(i).alias("_qi"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("_pos"), F.col("_pa")[2 * i].alias("_lo"), F.col("_pa")[2 * i + 1].alias("_hi"))
+        for i, q in enumerate(quantiles)
+    ]
+    wanted = stats.select(*keys, "_n", F.inline(F.array(*brackets)))
+    found = _order_statistics(counts, wanted, keys)
+    missed = wanted.join(found.select(*keys, "_qi"), [*keys, "_qi"], "left_anti")
+    everything = missed.withColumns({"_lo": F.lit(float("-inf")), "_hi": F.lit(float("inf"))})
+    found = found.unionByName(_order_statistics(counts, everything, keys))
+    bounds = [F.max(F.when(F.col("_qi") == i, F.col("_value"))).alias(name) for i, name in enumerate((lower, upper))]
+    return found.groupBy(*keys).agg(*([F.max("_n").alias(count_as)] if count_as else []), *bounds)
+
+
+def _order_statistics(counts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The interpolated value at each wanted position whose order statistic lies in its bracket:
+    keys, _qi, _n, _value."""
+    x, at = F.col("_x"), [*keys, "_qi"]
+    joined = counts.join(wanted, keys)
+    outside = joined.groupBy(*at).agg(
+        F.sum(F.when(x < F.col("_lo"), F.col("_c")).otherwise(0)).alias("_below"),
+        F.min(F.when(x > F.col("_hi"), x)).alias("_above"),
     )
-    found = found.filter(F.col("_found") == len(quantiles)).drop("_found")
-    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
-    fallback = v.join(missed, keys).groupBy(*keys).agg(F.percentile("_x", list(quantiles)).alias("_p"))
-    fallback = fallback.select(*keys, F.col("_p")[0].alias(lower), F.col("_p")[1].alias(upper))
-    return found.unionByName(fallback)
+    upto = F.sum("_c").over(Window.partitionBy(*at).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = joined.filter(x.between(F.col("_lo"), F.col("_hi"))).withColumn("_upto", upto).join(outside, at)
+    rank, last = F.floor("_pos"), F.col("_below") + F.col("_upto")
+
+    def holds(r):
+        return F.max(F.when((r < last) & (r >= last - F.col("_c")), x))
+
+    picked = ranked.groupBy(*at, "_n", "_pos", "_above").agg(holds(rank).alias("_a"), holds(rank + 1).alias("_b")).filter("_a IS NOT NULL")
+    step = F.coalesce("_b", "_above", "_a") - F.col("_a")
+    return picked.select(*at, "_n", (F.col("_a") + (F.col("_pos") - rank) * step).alias("_value"))
 
 
 def approx_quantile_bounds(

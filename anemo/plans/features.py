@@ -155,13 +155,14 @@ def engineer_features_per_turbine(spark: SparkSession, data_dir: str, bucket_row
 TRAINING_COLUMNS = ("plant_id", "end_datetime", "energy_kwh", "dt", "turbine_id") + FEATURE_COLUMNS[3:]
 
 
-def match_features(targets: DataFrame, features: DataFrame) -> DataFrame:
+def match_features(targets: DataFrame, features: DataFrame, tolerance_micros: int | None = TOLERANCE_MICROS) -> DataFrame:
     """Targets (plant_id, end_datetime, energy_kwh) with the plant's latest feature row at most
-    65 minutes before the hour end; ties on dt go to the greatest turbine_id, NULL lowest."""
+    the tolerance (65 minutes; None for any age) before the hour end; ties on dt go to the greatest
+    turbine_id, NULL lowest."""
     payload = [c for c in FEATURE_COLUMNS if c not in ("plant_id", "dt")]
     tie = [F.col("turbine_id").isNotNull(), F.col("turbine_id")]
     left = targets.select("plant_id", "end_datetime", "energy_kwh")
-    m = asof_backward(left, features, ["plant_id"], "end_datetime", "dt", payload, tie, TOLERANCE_MICROS)
+    m = asof_backward(left, features, ["plant_id"], "end_datetime", "dt", payload, tie, tolerance_micros)
     return m.select(*TRAINING_COLUMNS)
 
 

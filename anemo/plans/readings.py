@@ -21,7 +21,7 @@ from anemo.functions.columns import (
     ntz_epoch_micros,
 )
 from anemo.operators import aggregate, sequence
-from anemo.operators.resolve import READING_KEY, READING_PRIORITY, known_plants, resolve_readings
+from anemo.operators.resolve import READING_KEY, READING_PRIORITY, known_plants, latest_by_key, resolve_readings
 from anemo.plans.common import readings
 from anemo.sources import tables
 
@@ -342,6 +342,24 @@ def winsorize_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounds.join(counts, "plant_id").select("plant_id", "lower_mps", "upper_mps", "rows_below", "rows_above")
 
 
+SENSOR_SPEED_BOUNDS_SQL = """
+WITH r AS (
+  SELECT plant_id, CASE WHEN isfinite(wind_speed_mps) THEN wind_speed_mps END AS speed FROM sensor_logs
+  QUALIFY row_number() OVER (PARTITION BY plant_id, turbine_id, dt ORDER BY sample_id DESC) = 1
+)
+SELECT plant_id, count(*) AS speeds, quantile_cont(speed, 0.01) AS lower_mps, quantile_cont(speed, 0.99) AS upper_mps
+FROM r WHERE speed IS NOT NULL GROUP BY plant_id
+"""
+
+
+def sensor_speed_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: exact 1% and 99% quantiles of the full-precision speeds of its sensor logs, and how
+    many speeds there are. The latest sample of a time counts; NaN and infinite speeds do not."""
+    logs = latest_by_key(tables.read_table(spark, data_dir, "sensor_logs"), READING_KEY, ["sample_id"])
+    finite = logs.filter(F.abs("wind_speed_mps") < float("inf"))
+    return aggregate.quantile_bounds(finite, ["plant_id"], "wind_speed_mps", CLIP_QUANTILES, count_as="speeds")
+
+
 def approx_winsorize_bounds(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per plant: the 1% and 99% speed quantiles from a bounded-memory sketch."""
     return aggregate.approx_quantile_bounds(readings(spark, data_dir, ["wind_speed_mps"]), ["plant_id"], "wind_speed_mps", CLIP_QUANTILES, accuracy)

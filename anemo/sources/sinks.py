@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anemo import runtime
 
@@ -25,6 +26,7 @@ def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
         ordered.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIME_FORMAT)
@@ -36,6 +38,20 @@ def write_forecast_csv(df: DataFrame, folder: str, order: list[Column]) -> str:
     return f"{path}/{name}"
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one forecast file as text, header included, numbered from 1 in file order.
+
+    A quoted field may hold line breaks, so the file is read whole by one task, which also keeps its order.
+    """
+    records = (
+        spark.read.schema(", ".join(f"{c} string" for c in CSV_COLUMNS))
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+    return records.select((F.monotonically_increasing_id() + 1).alias("record_no"), *CSV_COLUMNS)
+
+
 def latest_forecast_csv(spark: SparkSession, folder: str) -> str | None:
     """Path of the CSV of the last completed run in ``folder``."""
     rec = runtime.latest_record(spark, folder)

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anemo.functions.columns import epoch_ntz
+
 PLANTS_SCHEMA = T.StructType(
     [
         T.StructField("plant_id", T.LongType()),
@@ -71,11 +74,32 @@ TARGETS_SCHEMA = T.StructType(
     ]
 )
 
+SENSOR_LOGS_SCHEMA = T.StructType(
+    [
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("plant_id", T.LongType()),
+        T.StructField("turbine_id", T.StringType()),
+        T.StructField("dt", T.TimestampNTZType()),
+        T.StructField("wind_speed_mps", T.DoubleType()),
+    ]
+)
+
+WORKBOOK_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("plant_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "plants": PLANTS_SCHEMA,
     "scada_readings": SCADA_SCHEMA,
     "sheet_rows": SHEET_ROWS_SCHEMA,
     "energy_targets": TARGETS_SCHEMA,
+    "sensor_logs": SENSOR_LOGS_SCHEMA,
+    "workbook_files": WORKBOOK_FILES_SCHEMA,
 }
 
 
@@ -97,6 +121,21 @@ def read_scada(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scada_readings")
 
 
+def read_nanosecond_scada(spark: SparkSession, path: str) -> DataFrame:
+    """Telemetry files whose times are stored in nanoseconds, in the declared schema.
+
+    Times are cut down to the microsecond at or before them. Spark reads such columns only as plain
+    numbers, and only with the session setting that this function turns on.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    times = {"dt", "received_at"}
+    stored = T.StructType([T.StructField(f.name, T.LongType()) if f.name in times else f for f in SCADA_SCHEMA])
+    micros = {c: F.expr(f"({c} - pmod({c}, 1000)) div 1000") for c in times}
+    return spark.read.schema(stored).parquet(path).withColumns(
+        {"dt": F.timestamp_add("MICROSECOND", micros["dt"], epoch_ntz()), "received_at": F.timestamp_micros(micros["received_at"])}
+    )
+
+
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_rows")
 

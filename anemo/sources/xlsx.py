@@ -6,8 +6,9 @@ comes from the number of files. The decoder is a small helper on the standard li
 file is a zip package of XML parts (workbook, sheet relations, shared strings, styles, one part
 per sheet). Cells become text as a spreadsheet shows them: shared and inline strings as they
 are, numbers in their shortest form, and date-formatted serial numbers as
-``YYYY-MM-DD HH:MM:SS`` (rounded to the millisecond, so an on-the-hour reading stays in its
-hour). A file that cannot be opened gives one error row instead of failing the job.
+``YYYY-MM-DD HH:MM:SS``, rounded to the second. Below a header row with the time header, the numbers of
+that column, and no others, are times whatever their format. A file or sheet that cannot be opened gives
+one error row, and a malformed cell is empty; neither fails the job.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import datetime as _dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anemo.config import HEADER_ROW, TIME_HEADER
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -39,9 +43,11 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "p": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
-# Built-in number formats that show dates or times (ECMA-376 part 1, 18.8.30).
-_DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+# Built-in number formats that show dates or times, East Asian ones included (ECMA-376 part 1, 18.8.30).
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)}
 _EXCEL_EPOCH = _dt.datetime(1899, 12, 30)
+# What opening a damaged, encrypted or foreign file raises.
+_BROKEN = (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, ValueError, TypeError, EOFError, RuntimeError)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -53,10 +59,11 @@ def _column_index(letters: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """Plain text or rich text runs; phonetic readings beside them are left out."""
+    return "".join(t.text or "" for t in [*el.iterfind("m:t", _NS), *el.iterfind("m:r/m:t", _NS)])
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
     """Indexes of cell styles whose number format shows a date or time."""
     if "xl/styles.xml" not in z.namelist():
         return set()
@@ -69,18 +76,37 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
         fid = int(xf.get("numFmtId", "0"))
         if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
-            dates.add(i)
+            dates.add(str(i))
     return dates
 
 
 def _number_text(value: str, is_date: bool) -> str:
     x = float(value)
     if is_date:
-        stamp = _EXCEL_EPOCH + _dt.timedelta(milliseconds=round(x * 86_400_000))
+        stamp = _EXCEL_EPOCH + _dt.timedelta(seconds=round(x * 86_400))
         return stamp.strftime("%Y-%m-%d %H:%M:%S")
     return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
 
 
+def _cell_text(cell, shared: list[str], is_date: bool) -> str | None:
+    """A cell as text; a malformed one is empty."""
+    kind, value = cell.get("t"), cell.findtext("m:v", None, _NS)
+    try:
+        if kind == "inlineStr":
+            return _text(cell.find("m:is", _NS))
+        if not value:
+            return value
+        if kind == "s":
+            return shared[int(value)]
+        if kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        if kind == "d":
+            return value.replace("T", " ")[:19]
+        return value if kind in ("str", "e") else _number_text(value, is_date)
+    except (ValueError, IndexError, OverflowError, AttributeError, TypeError):
+        return None
+
+
 def decode_workbook(name: str, content: bytes) -> list[tuple]:
     """Rows (file_name, sheet_name, row_no, cells, error) of one workbook."""
     try:
@@ -92,7 +118,7 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
         if "xl/sharedStrings.xml" in z.namelist():
             shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
         date_styles = _date_styles(z)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as exc:
+    except _BROKEN as exc:
         return [(name, None, None, None, f"unreadable workbook: {exc}")]
     out = []
     for sheet in book.iterfind("m:sheets/m:sheet", _NS):
@@ -101,27 +127,20 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
         part = target.lstrip("/") if target.startswith("/") else "xl/" + target
         try:
             root = ET.fromstring(z.read(part))
-        except (KeyError, ET.ParseError) as exc:
+        except _BROKEN as exc:
             out.append((name, sheet_name, None, None, f"unreadable sheet: {exc}"))
             continue
+        row_no, time_columns = 0, None
         for row in root.iterfind("m:sheetData/m:row", _NS):
-            row_no = int(row.get("r"))
+            row_no = int(row.get("r") or row_no + 1)
             values: dict[int, str | None] = {}
             for c in row.iterfind("m:c", _NS):
                 ref = _CELL_REF.match(c.get("r", ""))
-                col = _column_index(ref.group(1)) if ref else len(values)
-                kind = c.get("t")
-                v = c.find("m:v", _NS)
-                if kind == "s" and v is not None:
-                    values[col] = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    values[col] = _text(c)
-                elif kind in ("str", "e") and v is not None:
-                    values[col] = v.text
-                elif kind == "b" and v is not None:
-                    values[col] = "TRUE" if v.text == "1" else "FALSE"
-                elif v is not None and v.text is not None:
-                    values[col] = _number_text(v.text, int(c.get("s", "0")) in date_styles)
+                col = _column_index(ref.group(1)) if ref else max(values, default=-1) + 1
+                is_date = col in time_columns if time_columns else c.get("s") in date_styles
+                values[col] = _cell_text(c, shared, is_date)
+            if row_no == HEADER_ROW:
+                time_columns = {i for i, v in values.items() if (v or "").strip() == TIME_HEADER}
             width = max(values) + 1 if values else 1
             out.append((name, sheet_name, row_no, [values.get(i) for i in range(width)], None))
     return out
@@ -129,10 +148,16 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_workbook(path.rsplit("/", 1)[-1], bytes(content)))
-        yield pd.DataFrame(rows, columns=DECODED_SCHEMA.fieldNames())
+        for plant_id, name, content in zip(pdf["plant_id"], pdf["file_name"], pdf["content"]):
+            rows = pd.DataFrame(decode_workbook(name, bytes(content or b"")), columns=DECODED_SCHEMA.fieldNames())
+            yield rows.assign(plant_id=pd.Series([plant_id] * len(rows), dtype="Int64"))
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode workbooks held in a table (plant_id, file_name, content): rows as in
+    :func:`read_workbooks`, with their plant."""
+    schema = T.StructType([*DECODED_SCHEMA, T.StructField("plant_id", T.LongType())])
+    return files.select("plant_id", "file_name", "content").mapInPandas(_decode_batches, schema)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -140,7 +165,8 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     (file_name, sheet_name, row_no, cells, error NULL) and one error row per unreadable file
     or sheet."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
-    return files.repartition(F.col("path")).mapInPandas(_decode_batches, DECODED_SCHEMA)
+    files = files.repartition(F.col("path")).withColumn("file_name", F.substring_index("path", "/", -1))
+    return decode_files(files.withColumn("plant_id", F.lit(None).cast("long"))).drop("plant_id")
 
 
 def workbook_sheet_rows(decoded: DataFrame, plants: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("plants", "scada_readings", "sheet_rows", "energy_targets")
+TABLES = ("plants", "scada_readings", "sheet_rows", "energy_targets", "sensor_logs")
 
 
 def data_root() -> str:

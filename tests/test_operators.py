@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import calendar_columns, instant_to_local, parse_local_time
 from anemo.operators import aggregate, sequence
+from anemo.operators.aggregate import quantile_bounds
 from anemo.operators.asof import asof_backward
+from anemo.sources import sinks, tables
 
 
 def T(s: str) -> dt.datetime:
@@ -102,3 +107,38 @@ def test_quantiles_equal_exact_percentile(spark, accuracy):
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
     assert got[1] == pytest.approx((0.4, 97.2))
+
+
+def test_quantiles_of_tied_values_equal_numpy(spark):
+    """Heavy ties, one value only, and positions next to a bracket's edge."""
+    rng = np.random.default_rng(3)
+    groups = {1: rng.integers(0, 4, 5000).astype(float), 2: rng.normal(size=3000), 3: np.array([7.0]), 4: np.repeat([1.0, 9.0], [9899, 101])}
+    df = spark.createDataFrame([(k, float(x)) for k, v in groups.items() for x in v] + [(5, None)], "k int, x double")
+    for accuracy in (50, 100_000):
+        got = {r["k"]: r for r in quantile_bounds(df, ["k"], "x", accuracy=accuracy, count_as="n").collect()}
+        assert set(got) == set(groups)
+        for k, v in groups.items():
+            assert got[k]["n"] == len(v)
+            assert np.allclose([got[k]["lower_mps"], got[k]["upper_mps"]], np.quantile(v, [0.01, 0.99]), rtol=1e-12)
+
+
+def test_nanosecond_files_load_in_microseconds(spark, tmp_path):
+    """Times before 1970 are cut down too."""
+    ns = [1_700_000_000_123_456_999, -1, None]
+    columns = {"reading_id": pa.array([1, 2, 3]), "dt": pa.array(ns, pa.timestamp("ns")), "received_at": pa.array(ns, pa.timestamp("ns", "UTC"))}
+    pq.write_table(pa.table(columns), tmp_path / "a.parquet")
+    rows = tables.read_nanosecond_scada(spark, str(tmp_path)).selectExpr("reading_id", "string(dt) AS dt", "unix_micros(received_at) AS at").orderBy("reading_id").collect()
+    assert [r["dt"] for r in rows] == ["2023-11-14 22:13:20.123456", "1969-12-31 23:59:59.999999", None]
+    assert [r["at"] for r in rows] == [1_700_000_000_123_456, -1, None]
+
+
+def test_forecast_file_keeps_names_and_order(spark, tmp_path):
+    """Made-up plant names with white space, quotes, commas, line breaks and Hangul."""
+    names = [" 풍력 ", 'a "b", c', "two\nlines"]
+    rows = spark.createDataFrame([(n, T("2024-04-01 00:00:00"), 1.5e-7 + i, i) for i, n in enumerate(names)], "plant_name string, end_datetime timestamp_ntz, yield_kwh double, i int")
+    path = sinks.write_forecast_csv(rows.repartition(3), str(tmp_path), [F.col("i")])
+    with open(path.removeprefix("file:"), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[2].startswith('"a ""b"", c",2024-04-01 00:00:00,')
+    records = sinks.read_csv_records(spark, path).collect()
+    assert [tuple(r)[:3] for r in records] == [(1, "plant_name", "end_datetime")] + [(i + 2, n, "2024-04-01 00:00:00") for i, n in enumerate(names)]
+    assert [float(r["yield_kwh"]) for r in records[1:]] == [1.5e-7 + i for i in range(3)]

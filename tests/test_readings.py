@@ -17,6 +17,7 @@ CASES = [
     (R.speed_range_violations, R.SPEED_RANGE_VIOLATIONS_SQL),
     (R.stuck_speed_runs, R.STUCK_SPEED_RUNS_SQL),
     (R.winsorize_bounds, R.WINSORIZE_BOUNDS_SQL),
+    (R.sensor_speed_bounds, R.SENSOR_SPEED_BOUNDS_SQL),
     (R.clip_wind_speed, R.CLIP_WIND_SPEED_SQL),
     (R.hourly_resample, R.HOURLY_RESAMPLE_SQL),
     (R.climatology_profile, R.CLIMATOLOGY_PROFILE_SQL),

@@ -95,3 +95,30 @@ def test_workbooks_round_trip(spark):
     assert report["Info"]["status"] == "skipped"
     missing = xlsx.missing_files(spark, ["scada_p9_2022_10min.xlsx", "scada_p9_2024_10min.xlsx"], decoded)
     assert [r["file_name"] for r in missing.collect()] == ["scada_p9_2022_10min.xlsx"]
+
+
+def test_numbers_below_the_time_header_are_times_and_bad_cells_are_empty(spark):
+    """Made-up rows: a serial without a date format, a speed with one, a speed that is no number."""
+    folder = tempfile.mkdtemp(prefix="anemo-xlsx-")
+    path = os.path.join(folder, "a.xlsx")
+    write_workbook(path, {"s": PREAMBLE + [HEADER] + [[45342 + 0.7 / 86400, (6.5,), 90, 1], [45342.5, "#REF!", None, 1], ["Date", 1, 1, 1]]})
+    with open(path, "rb") as fh:
+        content = fh.read()
+    files = spark.createDataFrame([(1, "a", content), (2, "b", None), (3, "c", content[:200])], "plant_id bigint, file_name string, content binary")
+    decoded = xlsx.decode_files(files)
+    assert {r["plant_id"] for r in decoded.filter("error IS NOT NULL").collect()} == {2, 3}
+    rows = decoded.filter("error IS NULL").withColumn("cell_row_id", F.col("row_no").cast("long"))
+    parsed = sorted((str(r["dt"]), r["wind_speed_mps"], r["plant_id"]) for r in workbook.parse_readings(rows).collect())
+    assert [p[0] for p in parsed] == ["2024-02-20 00:00:01", "2024-02-20 12:00:00"]
+    assert parsed[0][1:] == (6.5, 1) and parsed[1][1:] == (None, 1)
+
+
+def test_cells_of_damaged_workbooks():
+    """Made-up cells: a shared string that does not exist, a number that is none, a phonetic reading."""
+    def cell(body):
+        return xlsx.ET.fromstring(f'<c xmlns="{MAIN}" {body}</c>')
+
+    assert xlsx._cell_text(cell('t="s"><v>7</v>'), ["a"], False) is None
+    assert xlsx._cell_text(cell("><v>1,5</v>"), [], False) is None
+    assert xlsx._cell_text(cell("><v>1e99</v>"), [], True) is None
+    assert xlsx._cell_text(cell('t="inlineStr"><is><r><t>풍속</t></r><rPh><t>x</t></rPh></is>'), [], False) == "풍속"
