@@ -1,9 +1,9 @@
 """Quality rules: counts over each text, and lines that many documents of a host share.
 
 A line that stands in many documents of one host is page furniture: a menu, a footer, a notice.
-Lines are compared by a hash of their letters, and documents are told apart by the words around the
-line instead of their ids. A page that was copied many times therefore counts about once, and its own
-text isn't taken for furniture; copies are for the near-duplicate rules. Everything is a DataFrame
+Lines are compared by a hash of their letters, and documents are told apart by a hash of their whole
+text instead of their ids. A page that was copied many times therefore counts once, and its own text
+isn't taken for furniture; copies are for the near-duplicate rules. Everything is a DataFrame
 expression.
 """
 
@@ -72,20 +72,19 @@ def text_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def furniture(documents: DataFrame, id_column: str = "doc_id", host_column: str = "source", text_column: str = "text") -> DataFrame:
-    """(id, line, share): lines that too many documents of the host hold, by their number in the
-    text and their share of its characters. Rows without an id count as documents but are not
+    """(id, line, share): lines that too many different documents of the host hold, by their number
+    in the text and their share of its characters. Rows without an id count as documents but are not
     listed; a missing host is one host."""
     text = F.col(text_column).cast("string")
     lines = documents.select(
-        F.col(id_column).alias("id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.length(text).alias("n_chars"), F.split(text, "\n").alias("lines")
+        F.col(id_column).alias("id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("copy"), F.length(text).alias("n_chars"), F.split(text, "\n").alias("lines")
     )
     line = """transform(lines, (x, i) -> struct(
         xxhash64(lower(regexp_replace(x, '[^\\\\p{L}]+', ' '))) as hash,
-        xxhash64(substring_index(get(lines, i - 1), ' ', -1), substring_index(get(lines, i + 1), ' ', 1)) as around,
         length(x) / greatest(n_chars, 1) as share, i as line, x rlike '\\\\p{L}' as has_letters))"""
-    lines = lines.select("id", "host", F.explode(F.expr(line)).alias("at")).select("id", "host", "at.*").where("has_letters").drop("has_letters")
+    lines = lines.select("id", "host", "copy", F.explode(F.expr(line)).alias("at")).select("id", "host", "copy", "at.*").where("has_letters").drop("has_letters")
     sizes = documents.groupBy(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host")).agg(F.count("*").alias("n_documents"))
-    seen = lines.groupBy("host", "hash").agg(F.count_distinct("around").alias("n")).where(F.col("n") > MOST_DOCUMENTS)
+    seen = lines.groupBy("host", "hash").agg(F.count_distinct("copy").alias("n")).where(F.col("n") > MOST_DOCUMENTS)
     frequent = seen.join(sizes, "host").where(F.col("n") > MOST_SHARE * F.col("n_documents")).select("host", "hash")
     return lines.where("id is not null").join(frequent, ["host", "hash"]).select("id", "line", "share").distinct()
 

@@ -45,6 +45,17 @@ def test_shared_lines_deplete_documents_but_copies_do_not(make_documents):
     assert set(left) == kept and menu[0] not in left[100] and left[200] == texts[200]
 
 
+def test_lines_are_furniture_whatever_stands_around_them(make_documents):
+    """A notice of several lines between blank lines, and a footer after one, have the same neighbours everywhere."""
+    notice, footer = prose(900, 36), prose(901, 12)
+    texts = {i: f"{prose(10 + i, 60)}\n\n{notice}\n\n{prose(100 + i, 24)}\n\n{footer}" for i in range(30)}
+    texts |= {100 + i: f"{prose(200 + i, 12)}\n\n{notice}\n\n{footer}" for i in range(30)}  # mostly notice
+    documents = make_documents(texts, source=lambda i: "one")
+    left = {r["doc_id"]: r["text"] for r in quality.apply_quality_rules(documents).collect()}
+    assert set(left) == set(range(30)) == {r["doc_id"] for r in quality.rate_documents(documents).where("kept").collect()}
+    assert not any(line in text for text in left.values() for line in [*notice.split("\n"), footer])
+
+
 #: Credentials made up for the test.
 KEY = "AKIA" + "ABCDEFGH12345678"
 SECRETS = {
