@@ -6,16 +6,19 @@ sketches merge by taking the larger registers, and equal registers become likeli
 sets' similarity. Bands of registers bring similar documents into one bucket, the joint likelihood
 of two sketches sorts out the dissimilar pairs, and the full sets decide.
 
-Equal sets are one class from the start. Within a bucket classes are compared with one hub, then,
-round by round, only where the bucket still holds separate groups, so that thousands of copies need
-about as many comparisons as there are copies, never all pairs.
+Equal sets are one class from the start. Within a bucket classes are compared with one hub, round by
+round, only where the bucket still holds separate groups, so that thousands of copies need about as
+many comparisons as there are copies, never all pairs. When hubs give no more links, the classes of
+buckets that still hold separate groups are joined on their rarest shingles. Two similar sets always
+share one of these, while a long passage that many documents hold is not among them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -30,8 +33,8 @@ REGISTERS, BAND_REGISTERS = 128, 4
 BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: Pairs estimated five standard errors below the threshold are not compared in full.
 LEAST_ESTIMATE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-#: Rows of a bucket that one task orders for the rounds after the first.
-CHAIN_ROWS = 1000
+#: Shingles in one batch of rows.
+BATCH_SHINGLES = 200_000
 
 _index = np.arange(1, REGISTERS + 1, dtype=np.uint64)
 _FACTORS = (tokens.mix(_index) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -151,26 +154,52 @@ def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return groups.join(names.withColumnRenamed("x", "group"), "group", "left").select("id", F.coalesce("name", "group").alias("group"))
 
 
-def _pairs_to_compare(buckets: DataFrame, groups: DataFrame, tested: DataFrame | None) -> DataFrame:
-    """Pairs from each bucket that holds separate groups: each group's most central class with the
-    bucket's hub, and, from the second round on, neighbours in a random order."""
-    rows = buckets.join(groups, "id")
-    heads = rows.groupBy("key", "group").agg(F.max(F.struct("weight", "id")).alias("head"))
+def _hub_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """From each bucket that holds separate groups: each group's most central class with the bucket's hub."""
+    heads = buckets.join(groups, "id").groupBy("key", "group").agg(F.max(F.struct("weight", "id")).alias("head"))
     hubs = heads.groupBy("key").agg(F.max("head").alias("hub"), F.count("*").alias("groups")).where("groups > 1")
-    pairs = heads.join(hubs, "key").select(F.col("head.id").alias("x"), F.col("hub.id").alias("y"))
-    if tested is not None:
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHAIN_ROWS))
-        mixed = rows.join(hubs.select("key"), "key").withColumn("part", part)
-        near = F.lead(F.struct("id", "group")).over(_chain())
-        pairs = pairs.unionAll(mixed.withColumn("near", near).where("near.group != group").select("id", "near.id"))
-    pairs = pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+    return _ordered(heads.join(hubs, "key").select(F.col("head.id").alias("x"), F.col("hub.id").alias("y")))
+
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
-def _chain():
-    from pyspark.sql import Window
 
-    return Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key"), "id")
+def _single_shingles(batches):
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(1)).to_numpy() // 8
+        part = np.cumsum(sizes) // BATCH_SHINGLES
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(part)) + 1):
+            if len(rows):
+                ids, sets = (batch.column(k).slice(rows[0], len(rows)) for k in (0, 1))
+                shingles = np.frombuffer(b"".join(sets.to_pylist()), np.int64)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(rows)), sizes[rows]))), pa.array(shingles)], names=["id", "shingle"])
+
+
+def _rare_shingle_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """All pairs that can be similar, of classes in separate groups that share buckets with other groups.
+
+    Let the shingles of each set be in one order, common ones first, and ``rest`` be the place of a
+    shingle in it. Two sets share no more shingles than the smaller ``rest`` of the rarest one they share.
+    Similar sets of n and m shingles share (n + m) * SIMILARITY / (1 + SIMILARITY) or more, so this
+    ``rest`` is in the last quarter of both, and in the last seventh of the smaller set.
+    """
+    rows = buckets.join(groups, "id")
+    mixed = rows.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
+    open_classes = written(rows.join(mixed, "key", "left_semi").select("id", "group").distinct().join(sizes, "id"), "open-classes")
+    wanted = sets.join(open_classes, "id", "left_semi")
+    single = wanted.mapInArrow(_single_shingles, StructType([sets.schema["id"], StructField("shingle", LongType())]))
+    shared = single.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("held"), "shingle"))
+    rare = single.join(shared, "shingle").select("id", "shingle", place.alias("rest")).join(open_classes, "id").where(F.col("rest") >= SIMILARITY * F.col("n_shingles"))
+    rare = written(rare, "rare-shingles")
+
+    enough = lambda rest, n, m: (1 + SIMILARITY) * rest >= SIMILARITY * (n + m)
+    smaller = rare.where(enough(F.col("rest"), F.col("n_shingles"), F.col("n_shingles"))).groupBy("shingle", F.col("group").alias("other"))
+    smaller = smaller.agg(F.max("rest").alias("most"), F.min("n_shingles").alias("least"), F.collect_list(F.struct("id", "rest", "n_shingles")).alias("members"))
+    likely = enough(F.least("most", "rest"), F.col("least"), F.col("n_shingles")) & (F.col("least") <= F.col("n_shingles")) & (F.col("group") != F.col("other"))
+    fits = F.filter("members", lambda x: enough(F.least(x["rest"], "rest"), x["n_shingles"], F.col("n_shingles")) & (x["n_shingles"] <= F.col("n_shingles")))
+    return _ordered(rare.join(smaller, "shingle").where(likely).select(F.col("id").alias("x"), F.explode(F.transform(fits, lambda x: x["id"])).alias("y")))
 
 
 def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -203,20 +232,25 @@ def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_
     sets = written(wanted, "shingles")
     pair_schema = StructType([StructField(x, id_field.dataType) for x in "ab"])
     sides = lambda table, x: table.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in table.columns[1:]))
-    tested = None
-    while True:
-        pairs = written(_pairs_to_compare(buckets, groups, tested), "pairs")
-        if pairs.isEmpty():
-            break
+
+    def links(pairs: DataFrame) -> DataFrame:
         likely = pairs.join(sides(sketches, "a"), "a").join(sides(sketches, "b"), "b").select("a", "b", "sketch_a", "n_shingles_a", "sketch_b", "n_shingles_b")
         likely = likely.mapInArrow(_likely, pair_schema)
         full = likely.join(sides(sets, "a"), "a").join(sides(sets, "b"), "b").select("a", "b", "shingles_a", "shingles_b")
-        links = written(full.mapInArrow(_similar, pair_schema), "links")
-        if not links.isEmpty():
-            groups = written(merged_groups(groups, links), "groups")
-        elif tested is not None:
+        return written(full.mapInArrow(_similar, pair_schema), "links")
+
+    tested = None
+    while True:
+        pairs = _hub_pairs(buckets, groups)
+        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = links(pairs)
+        if found.isEmpty():
             break
+        groups = written(merged_groups(groups, found), "groups")
         tested = pairs if tested is None else tested.unionAll(pairs)
+    found = links(written(_rare_shingle_pairs(buckets, groups, sets, sketches.select("id", "n_shingles")), "pairs"))
+    if not found.isEmpty():
+        groups = merged_groups(groups, found)
     found = members.join(groups.withColumnRenamed("id", "class"), "class", "left")
     return found.select("id", "n_shingles", F.coalesce("group", "class", "id").alias("group"))
 

@@ -117,3 +117,17 @@ def test_links_between_documents_that_share_most_of_their_text(make_documents):
     assert len(shingles(texts[0]) & shingles(texts[2])) * 100 < 75 * len(shingles(texts[0]) | shingles(texts[2]))
     rows = near_duplicates.find_near_duplicates(make_documents(texts)).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in texts}
+
+
+def test_links_inside_large_buckets_are_all_found(make_documents):
+    """Hundreds of documents share a template of four fifths of their text, and no two of them are similar but for
+    a few pairs, just over the threshold, that have some of the rest in common."""
+    template = prose(51, 160, 160)
+    texts = {k: f"{template} {prose(3000 + k, 40, 40)}" for k in range(600)}
+    for k in range(0, 60, 2):
+        own = texts[k].split(" ")[160:]
+        texts[k + 1] = " ".join([template, *own[:18], prose(5000 + k, 22, 22)])
+    alike = lambda a, b: len(shingles(texts[a]) & shingles(texts[b])) / len(shingles(texts[a]) | shingles(texts[b]))
+    assert alike(100, 101) < 0.75 <= min(alike(k, k + 1) for k in range(0, 60, 2)) < 0.8
+    rows = near_duplicates.find_near_duplicates(make_documents(texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 if i < 60 else i for i in texts}
