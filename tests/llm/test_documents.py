@@ -106,6 +106,20 @@ def test_licence_texts_are_found_in_any_layout(spark, make_documents):
     assert licences.find_licences(make_documents([]), known).count() == 0
 
 
+def test_full_licence_texts_are_found_among_other_text(spark, make_documents):
+    full = {name: text for name, text in reversed(licences.known_texts()) if "\n\n" in text}
+    names = ["Apache-2.0", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-3.0-only", "LGPL-2.1-only", "MIT", "MPL-2.0"]
+    texts = {i: full[name] for i, name in enumerate(names)}
+    commented = lambda text: "/*\n" + "\n".join(f" * {line}" for line in text.split("\n")) + "\n */\nint main() {}\n"
+    texts |= {100 + i: f"Made-up program.\n\n{commented(full[name])}" for i, name in enumerate(names)}
+    texts[200] = full["BSD-3-Clause"].replace("the copyright holder nor", "Example Works, Inc. nor")
+    texts[201] = full["MIT"][:-40]
+    known = spark.createDataFrame(licences.known_texts(), "licence string, text string")
+    rows = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.find_licences(make_documents(texts), known).collect()}
+    expected = {i: (name, [name]) for i, name in enumerate(names)} | {100 + i: (None, [name]) for i, name in enumerate(names)}
+    assert rows == expected | {200: ("BSD-3-Clause", ["BSD-3-Clause"]), 201: (None, [])}
+
+
 def test_links_between_documents_that_share_most_of_their_text(make_documents):
     """All documents hold one long passage, and the few that are near duplicates are still found."""
     passage = prose(50, 150, 150)
