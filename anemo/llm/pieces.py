@@ -9,6 +9,7 @@ is solved once, and the best segmentations of a text combine those of its units.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import itertools
 import os
@@ -237,6 +238,7 @@ def _segment(vocabulary: Vocabulary, n: int):
                 upto = np.append(0, np.cumsum(sizes))
                 every = ids[np.repeat(at[which] - upto[:-1], sizes) + np.arange(upto[-1])]
                 cut = np.searchsorted(starts, texts.bounds)
+                decoded = [hashlib.sha256(vocabulary.text(every[a:b])).hexdigest() for a, b in zip(upto[cut[:-1]], upto[cut[1:]])]
                 others = []
                 for a, b in zip(cut[:-1], cut[1:]):
                     gap = gaps[which[a:b]]
@@ -244,19 +246,21 @@ def _segment(vocabulary: Vocabulary, n: int):
                     options = [(int(u), vocabulary.n_best(texts.data[starts[a + u] : ends[a + u]].tobytes(), n)) for u in sorted(near)]
                     others.append([{"loss": loss, "changes": [{"unit": u, "ids": x} for u, x in changes]} for loss, changes in combined(options, n)[1:]])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)), tokens.list_array(every, upto[cut], pa.int32()), pa.array(others, others_type)], names=["id", "ids", "others"]
+                    [batch.column(0).slice(part.first, len(part)), tokens.list_array(every, upto[cut], pa.int32()), pa.array(others, others_type), pa.array(decoded, pa.string())],
+                    names=["id", "ids", "others", "decoded_sha256"],
                 )
 
     return segment
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, n: int = N_BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, ids, others) of each row: the piece ids of the best segmentation, and the next best as
-    their loss in log-probability and the units (blanks with a word, from 0) that differ.
+    """(id, ids, others, decoded_sha256) of each row: the piece ids of the best segmentation, the next
+    best as their loss in log-probability and the units (blanks with a word, from 0) that differ, and
+    the digest of the text that the ids decode to.
 
     Decoding gives back every text exactly. A null or empty text is the single blank before it.
     """
-    schema = StructType([StructField("id", documents.schema[id_column].dataType), StructField("ids", ArrayType(IntegerType())), StructField("others", OTHERS)])
+    schema = StructType([StructField("id", documents.schema[id_column].dataType), StructField("ids", ArrayType(IntegerType())), StructField("others", OTHERS), StructField("decoded_sha256", StringType())])
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(_segment(vocabulary, n), schema)
 
 
@@ -272,10 +276,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """doc_id, number of pieces, ids and the next best segmentations. The vocabulary is by default
+    """doc_id, number of pieces, ids, the next best segmentations and the digest of the decoded text. The vocabulary is by default
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
     vocabulary = Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode(documents, vocabulary).select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", "others")
+    return encode(documents, vocabulary).select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", "others", "decoded_sha256")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,7 @@ def test_encoding_decodes_to_the_same_text(make_documents, odd_texts, vocabulary
     texts = odd_texts | {20: " lead  and trail ", 21: "x" * 500 + "\x00"}
     encoded = pieces.encode(make_documents(texts), vocabulary)
     assert {r["id"]: r["text"] for r in pieces.decode(encoded, vocabulary).collect()} == {i: t or "" for i, t in texts.items()}
+    assert {r["id"]: r["decoded_sha256"] for r in encoded.collect()} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
     assert pieces.encode(make_documents([]), vocabulary).count() == 0
 
 
