@@ -1,9 +1,10 @@
 """Credentials in text, and how widely each is held.
 
 Patterns give candidates with their places. A candidate's hash is then counted over the corpus by
-repository (the document) and owner (its source): a key in many owners' text is a copied example, one
-that a single owner holds looks live. Long random-looking strings without a telling name or prefix are
-too common to report on their form alone, so they are reported only where one owner has them.
+repository (the document) and owner (its source): a key in many owners' or very many documents' text is
+a copied example, one that few hold looks live. Long random-looking strings without a telling name or prefix are
+too common to report on their form alone, so they are reported only where one owner has them, in few
+documents.
 Everything is a DataFrame expression.
 """
 
@@ -24,8 +25,8 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:3]
-#: A secret that more owners hold is a copied example.
-MOST_OWNERS = 2
+#: A secret that more owners or more repositories hold is a copied example.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 10
 
 
 def _candidates(kind: str) -> Column:
@@ -98,19 +99,21 @@ def _joined(spans: Column) -> Column:
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """For each row of ``documents`` (doc_id, source, text): the number and places of secrets by
-    kind, and how many look live or are copied examples. Places are code points, ends exclusive.
+    kind, how many look live or are copied examples, and in how many documents the most copied one is. Places are code points, ends exclusive.
     Rows without an id have no ownership, and so no spans of the kind ``random``."""
     found = written(scan(documents), "secrets")
     spans = found.where("id is not null").select("id", F.explode("found").alias("span"))
-    known = spans.join(ownership(found), F.col("span.secret") == F.col("secret")).select("id", "span", (F.col("owners") <= MOST_OWNERS).alias("live"), (F.col("owners") == 1).alias("own"))
-    rated = known.groupBy(F.col("id").alias("doc")).agg(F.collect_set(F.struct("span", "live", "own")).alias("rated"))
+    few = F.col("repositories") <= MOST_REPOSITORIES
+    known = spans.join(ownership(found), F.col("span.secret") == F.col("secret"))
+    known = known.select("id", "span", "repositories", (few & (F.col("owners") <= MOST_OWNERS)).alias("live"), (few & (F.col("owners") == 1)).alias("own"))
+    rated = known.groupBy(F.col("id").alias("doc")).agg(F.collect_set(F.struct("span", "live", "own")).alias("rated"), F.max("repositories").alias("repositories"))
     base = F.filter("found", lambda x: x["kind"] < len(BASE_KINDS))
     added = F.filter("rated", lambda x: (x["span"]["kind"] >= len(BASE_KINDS)) & x["own"])
     every = F.array_sort(F.concat(base, F.coalesce(F.transform(added, lambda x: x["span"]), F.slice("found", 1, 0))))
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     rate = lambda live: F.greatest(F.size(F.filter("rated", lambda x: x["live"] == live)), F.lit(0)).cast("long")
     return found.join(rated, found["id"] == rated["doc"], "left").select(
-        F.col("id").alias("doc_id"), *map(count, BASE_KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(every).alias("spans"), rate(True).alias("n_live"), rate(False).alias("n_copied")
+        F.col("id").alias("doc_id"), *map(count, BASE_KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(every).alias("spans"), rate(True).alias("n_live"), rate(False).alias("n_copied"), F.coalesce("repositories", F.lit(0)).alias("most_repositories")
     )
 
 

@@ -83,6 +83,12 @@ def test_secrets_and_their_ownership(make_documents):
     assert secrets.find_secrets(make_documents([])).count() == 0
 
 
+def test_secrets_in_many_documents_of_one_owner_are_copied(make_documents):
+    texts = {i: f"{prose(i, 5)} {KEY} " + "Ab3" * 12 for i in range(30)} | {100: "password = hunter-22"}  # made-up credentials
+    rows = {r["doc_id"]: (r["n_live"], r["n_copied"], r["most_repositories"], "random" in r["spans"]) for r in secrets.find_secrets(make_documents(texts, source=lambda i: "one")).collect()}
+    assert rows == {i: (0, 2, 30, False) for i in range(30)} | {100: (1, 0, 1, False)}
+
+
 def test_toxicity_learns_words_and_their_beginnings(spark, make_documents):
     rng = random.Random(5)
     texts, labels = {}, []
