@@ -154,11 +154,12 @@ def fit(toxic: list[str], clean: list[str]) -> Model:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(toxic, text): a bounded sample of labelled texts, chosen by a hash of the id."""
+    """(toxic, text): a bounded sample of labelled texts, chosen by a hash of the id. Of a very long
+    text only the beginning is taken, so that it leaves room for others."""
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).unionAll(known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    texts = documents.select("doc_id", F.substring(F.col("text").cast("string"), 1, SAMPLE_BYTES // 64).alias("text")).where("text is not null")
     sample = texts.join(F.broadcast(picked), "doc_id").withColumn("upto", F.sum(F.octet_length("text")).over(order))
     return sample.where(F.col("upto") <= SAMPLE_BYTES).orderBy("toxic", F.xxhash64("doc_id"), "doc_id").select("toxic", "text")
 

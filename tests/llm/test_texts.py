@@ -109,6 +109,15 @@ def test_toxicity_learns_words_and_their_beginnings(spark, make_documents):
     assert {r["score"] for r in toxicity.rate_toxicity(make_documents({1: "a"}), table.limit(0)).collect()} == {0.5}
 
 
+def test_a_very_long_text_leaves_room_in_the_sample(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 64_000)
+    texts = {i: prose(i, 20) for i in range(20)}
+    table = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, toxic int")
+    for first in toxicity.training_rows(make_documents(texts), table).groupBy("toxic").agg({"text": "first"}).collect():
+        long = {i: t * 1000 if t == first[1] else t for i, t in texts.items()}
+        assert toxicity.training_rows(make_documents(long), table).count() == 20
+
+
 def test_segments_are_all_maximal_ones():
     places, weights = np.array([3, 5, 60, 61, 90]), np.array([1.0, 1.0, 2.0, 0.5, 0.2])
     found = toxicity.segments(places, weights)
