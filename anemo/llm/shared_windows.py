@@ -116,11 +116,11 @@ def _windows(lengths: list[int], level: int):
 
 
 def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, places): where in each text of ``texts`` (id, text) a window of ``length`` words starts
+    """(id, places): where in each text of ``texts`` (id, content) a window of ``length`` words starts
     that also starts in a text with a smaller id. Texts without one have no row."""
     lengths, found = levels(length), None
     for level in range(len(lengths)):
-        live = texts.where("id is not null") if found is None else texts.join(found, "id")
+        live = texts if found is None else texts.join(found, "id")
         windows = live.mapInArrow(_windows(lengths, level), WINDOW_SCHEMA)
         same = Window.partitionBy("name")
         other = F.col("id") if level + 1 == len(lengths) else F.max("id").over(same)
@@ -169,9 +169,10 @@ def remove_shared_windows(documents: DataFrame, length: int = LENGTH, id_column:
     Null texts have no words. Rows without an id stay whole and are no source of repeats. Rows that
     share an id are one document: none is a source for another, and a place cut in one is cut in all.
     """
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = texts.join(repeated_places(texts, length), "id", "left")
-    found = found.select("id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
+    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("content"))
+    named = texts.where("id is not null")  # the same for every join, so that its shuffle is done once
+    found = named.join(repeated_places(named, length), "id", "left").unionByName(texts.where("id is null"), allowMissingColumns=True)
+    found = found.select("id", "content", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
     return found.mapInArrow(_cut(length), "id bigint, kept string, n_words bigint, n_removed bigint")
 
 
