@@ -82,7 +82,7 @@ def _marks(words: tokens.Words, places: pa.Array, length: int) -> np.ndarray:
 
 def _windows(lengths: list[int], level: int):
     """Windows to look up. Where a slice of text holds one in several documents, only those of the
-    smallest id need the lookup: the others are known to be repeated and get names of their own."""
+    smallest id need the lookup: the others are known to be repeated and go by their document's id."""
     last = level + 1 == len(lengths)
 
     def windows(batches):
@@ -97,20 +97,13 @@ def _windows(lengths: list[int], level: int):
                 ids = batch.column(0).slice(part.first, len(part)).to_numpy()[text]
                 order = np.lexsort((ids, names))
                 heads = np.append(True, names[order][1:] != names[order][:-1])
-                group = np.cumsum(heads) - 1
+                group = np.empty(len(order), np.int64)
+                group[order] = np.cumsum(heads) - 1
                 least, most = ids[order][heads], ids[order][np.append(heads[1:], True)]
-                later = ids[order] != least[group]
+                later = ids != least[group]
                 known = later if last else (least != most)[group]
-                own = tokens.mix(ids[order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at[order].astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.where(later, own, names[order]).view(np.int64)),
-                        pa.array(ids[order]),
-                        pa.array((at - words.bounds[text])[order].astype(np.int32)),
-                        pa.array(known),
-                    ],
-                    names=["name", "id", "place", "known"],
-                )
+                columns = [np.where(later, ids, names.view(np.int64)), ids, (at - words.bounds[text]).astype(np.int32), known]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["name", "id", "place", "known"])
 
     return windows
 
