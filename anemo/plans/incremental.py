@@ -1,7 +1,7 @@
 """Incremental jobs: date-by-date merges of telemetry and targets, and feature refreshes that
 recompute only plants with new deliveries.
 
-Merged tables are kept as delta folders plus one record per merge of a date. The winner of a key is
+Merged tables are kept as deltas with one record per merge of a date. The winner of a key is
 the greatest version by its priority tuple, a rule that is associative, commutative and idempotent:
 merging dates in order gives the same table as merging them at once, re-merging a date changes
 nothing, and a run that stops before writing a date's record is resumed from that date. A record
@@ -20,9 +20,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from anemo import runtime
+from anemo.delta_table import DeltaTable
 from anemo.functions.columns import instant_to_local, nan_to_null_all
 from anemo.operators import sequence
 from anemo.operators.resolve import READING_KEY, READING_PRIORITY, TARGET_KEY, TARGET_PRIORITY, known_plants, latest_by_key
@@ -31,19 +31,19 @@ from anemo.plans.features import ENGINEER_FEATURES_SQL, FEATURE_COLUMNS, build_f
 from anemo.sources import tables
 
 
-class DatedMergeTable:
+class DatedMergeTable(DeltaTable):
     """A keyed table fed one batch date (UTC date of column ``arrival``) at a time."""
 
+    remembered = ("date", "rows")
+
     def __init__(self, spark: SparkSession, folder: str, keys: list[str], priority: list[str], arrival: str):
+        super().__init__(folder, keys, priority)
         self.spark = spark
-        self.folder = folder
-        self.keys = keys
-        self.priority = priority
         self.arrival = arrival
 
     def merges(self) -> list[dict]:
-        """The records of all merges (date, rows, delta) in date order."""
-        return [runtime.record(self.spark, self.folder, n) for n in runtime.record_names(self.spark, self.folder)]
+        """The dates of all merges and the fingerprints of their rows, in the order of merging."""
+        return self.log(self.spark)["facts"]
 
     def pending(self, batch: DataFrame) -> dict[str, str]:
         """Dates of ``batch`` with rows that weren't merged yet, and the fingerprints of their rows."""
@@ -64,7 +64,8 @@ class DatedMergeTable:
         delta = f"{self.folder}/deltas/{run}"
         latest_by_key(rows, self.keys + ["_batch_date"], self.priority).write.partitionBy("_batch_date").parquet(delta)
         for d in sorted(dates):
-            runtime.add_record(self.spark, self.folder, f"{d}.{run}", {"date": d, "rows": dates[d], "delta": f"{delta}/_batch_date={d}"})
+            runtime.add_record(self.spark, self.folder, f"{run}.{d}", {"date": d, "rows": dates[d], "delta": f"{delta}/_batch_date={d}"})
+        self.compact(self.spark, batch.schema)
 
     def merge_pending(self, batch: DataFrame, dates_per_job: int) -> None:
         """Merge every pending date in order. One Spark job writes ``dates_per_job`` dates and scans
@@ -73,12 +74,6 @@ class DatedMergeTable:
         for i in range(0, len(pending), dates_per_job):
             self.merge(batch, dict(pending[i : i + dates_per_job]))
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        paths = [m["delta"] for m in self.merges()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return latest_by_key(self.spark.read.schema(schema).parquet(*paths), self.keys, self.priority)
-
 
 def _utc_date(ts: str) -> F.Column:
     return F.date_format(instant_to_local(ts, "UTC"), "yyyy-MM-dd")
@@ -103,7 +98,7 @@ def upsert_scada_batches(spark: SparkSession, data_dir: str, table_dir: str | No
     quarantine.merge_pending(bad.select(*columns), dates_per_job)
     readings = DatedMergeTable(spark, f"{base}/readings", list(READING_KEY), list(READING_PRIORITY), "received_at")
     readings.merge_pending(good.select(*columns), dates_per_job)
-    return nan_to_null_all(readings.read(tables.SCADA_SCHEMA))
+    return nan_to_null_all(readings.read(spark, tables.SCADA_SCHEMA))
 
 
 def upsert_energy_targets(spark: SparkSession, data_dir: str, table_dir: str | None = None, dates_per_job: int = 31) -> DataFrame:
@@ -121,7 +116,7 @@ def upsert_energy_targets(spark: SparkSession, data_dir: str, table_dir: str | N
     good = good.select("plant_id", "end_datetime", "target_id", "energy_kwh", "revision", "published_at")
     targets = DatedMergeTable(spark, f"{base}/targets", list(TARGET_KEY), list(TARGET_PRIORITY), "published_at")
     targets.merge_pending(good, dates_per_job)
-    return nan_to_null_all(targets.read(good.schema).drop("published_at"))
+    return nan_to_null_all(targets.read(spark, good.schema).drop("published_at"))
 
 
 # --- incremental feature refresh ------------------------------------------------------------

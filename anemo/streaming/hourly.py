@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 from anemo import runtime
 from anemo.config import LOCAL_ZONE
+from anemo.delta_table import DeltaTable
 from anemo.functions.columns import MICROS_PER_HOUR, floor_ntz, local_to_epoch_micros, nan_to_null
 from anemo.operators.resolve import READING_KEY, READING_PRIORITY
 from anemo.sources import tables
-from anemo.streaming.ingest import FILES_PER_BATCH, DeltaTable, _run, _state_dir, stream_table
+from anemo.streaming.ingest import FILES_PER_BATCH, _run, _state_dir, stream_table
 
 # The stream's result in SQL: on-time rows (arrival at most 2 hours after the hour ends, the
 # hour being Seoul time, UTC+9), the winning version per reading, then hourly means.
@@ -97,7 +98,7 @@ class HourlyWind:
 
     def write_batch(self, on_time: DataFrame, batch_id: int) -> None:
         spark = on_time.sparkSession
-        self.readings.write_batch(on_time.select(*tables.SCADA_SCHEMA.fieldNames()), batch_id)
+        self.readings.write(on_time.select(*tables.SCADA_SCHEMA.fieldNames()), f"{batch_id:012d}")
         seen = on_time.agg(F.max(F.unix_micros("received_at")).alias("clock"), F.min("_deadline_us").alias("first")).first()
         if seen["clock"] is None:
             return
@@ -105,7 +106,7 @@ class HourlyWind:
         clock = max(seen["clock"], before or seen["clock"])
         since = None if before is None else min(before, seen["first"])
         closed = self._means(spark, since).filter(F.col("_deadline_us") < clock)
-        self.hours.write_batch(closed.drop("_deadline_us").withColumn("batch", F.lit(batch_id).cast("long")), batch_id, clock=clock)
+        self.hours.write(closed.drop("_deadline_us").withColumn("batch", F.lit(batch_id).cast("long")), f"{batch_id:012d}", clock=clock)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Emitted hours, and those still open."""

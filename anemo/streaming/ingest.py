@@ -2,8 +2,8 @@
 
 Each micro-batch writes the greatest version of every business key it holds as a new delta folder,
 recorded only after the write succeeded; a batch replayed after a failure finds its record and is
-skipped. Reading the table takes the greatest version per key over all deltas, the same rule as the
-batch resolution. So the result does not depend on how the stream is cut into micro-batches, and no
+skipped. Reading the table takes the greatest version per key over all deltas (merged now and then, see
+:mod:`anemo.delta_table`), the same rule as the batch resolution. So the result does not depend on how the stream is cut into micro-batches, and no
 state has to hold the keys seen so far.
 
 Rows of unknown plants (telemetry) and rows without an hour end (targets) go to side tables
@@ -12,15 +12,14 @@ through file sinks, which are exactly-once as well.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anemo import runtime
+from anemo.delta_table import DeltaTable
 from anemo.functions.columns import instant_to_local, nan_to_null_all
-from anemo.operators.resolve import READING_KEY, READING_PRIORITY, TARGET_KEY, TARGET_PRIORITY, known_plants, latest_by_key
+from anemo.operators.resolve import READING_KEY, READING_PRIORITY, TARGET_KEY, TARGET_PRIORITY, known_plants
 from anemo.sources import tables
 
 
@@ -40,31 +39,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return source.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
-class DeltaTable:
-    """A keyed table written as recorded delta folders, one per micro-batch."""
-
-    def __init__(self, folder: str, keys: list[str], priority: list[str]):
-        self.folder = folder
-        self.keys = keys
-        self.priority = priority
-
-    def write_batch(self, df: DataFrame, batch_id: int, **facts) -> None:
-        """Write one micro-batch's winning rows, and ``facts`` about it, unless that was done already."""
-        spark, name = df.sparkSession, f"{batch_id:012d}"
-        if name in runtime.record_names(spark, self.folder):
-            return
-        delta = f"{self.folder}/deltas/{name}-{uuid.uuid4().hex}"
-        latest_by_key(df, self.keys, self.priority).write.parquet(delta)
-        runtime.add_record(spark, self.folder, name, {"delta": delta, **facts})
-
-    def read(self, spark: SparkSession, schema: T.StructType, where: F.Column | None = None) -> DataFrame:
-        """The current table: the greatest version per key over all deltas. ``where`` may only use
-        key columns, and reaches the scan."""
-        deltas = [runtime.record(spark, self.folder, n)["delta"] for n in runtime.record_names(spark, self.folder)]
-        if not deltas:
-            return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).parquet(*deltas)
-        return latest_by_key(rows if where is None else rows.filter(where), self.keys, self.priority)
+def _commits(table: DeltaTable):
+    """A writer of micro-batches. One that is replayed after a failure finds its commit and is skipped."""
+    return lambda batch, batch_id: table.write(batch, f"{batch_id:012d}")
 
 
 def _run(query_builder, checkpoint: str):
@@ -89,7 +66,7 @@ def stream_scada_ingest(spark: SparkSession, data_dir: str, state_dir: str | Non
     known, unknown = known_plants(stream_table(spark, data_dir, "scada_readings", files_per_batch), tables.read_plants(spark, data_dir))
     _run(unknown.writeStream.format("parquet").option("path", f"{base}/quarantine"), f"{base}/checkpoints/quarantine")
     table = DeltaTable(f"{base}/readings", list(READING_KEY), list(READING_PRIORITY))
-    _run(known.select(*tables.SCADA_SCHEMA.fieldNames()).writeStream.foreachBatch(table.write_batch), f"{base}/checkpoints/readings")
+    _run(known.select(*tables.SCADA_SCHEMA.fieldNames()).writeStream.foreachBatch(_commits(table)), f"{base}/checkpoints/readings")
     return nan_to_null_all(table.read(spark, tables.SCADA_SCHEMA))
 
 
@@ -117,6 +94,6 @@ def stream_target_upsert(spark: SparkSession, data_dir: str, state_dir: str | No
     _run(src.filter(F.col("end_datetime").isNull()).writeStream.format("parquet").option("path", f"{base}/rejected"), f"{base}/checkpoints/rejected")
     good = src.filter(F.col("end_datetime").isNotNull()).withColumn("end_datetime", instant_to_local("end_datetime"))
     table = DeltaTable(f"{base}/targets", list(TARGET_KEY), list(TARGET_PRIORITY))
-    _run(good.select(*TARGET_TABLE_SCHEMA.fieldNames()).writeStream.foreachBatch(table.write_batch), f"{base}/checkpoints/targets")
+    _run(good.select(*TARGET_TABLE_SCHEMA.fieldNames()).writeStream.foreachBatch(_commits(table)), f"{base}/checkpoints/targets")
     out = nan_to_null_all(table.read(spark, TARGET_TABLE_SCHEMA))
     return out.select("plant_id", "end_datetime", "target_id", "energy_kwh", "revision")
