@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anemo.config import LOCAL_ZONE
 from anemo.functions.columns import parity_of
 from anemo.operators.resolve import resolve_readings, resolve_targets
 from anemo.sources import tables, workbook
@@ -55,29 +59,45 @@ def readings(spark: SparkSession, data_dir: str, columns: list[str] | None = Non
     return resolve_readings(scada)
 
 
-def targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All targets resolved to one row per (plant_id, local end_datetime)."""
-    return resolve_targets(tables.read_targets(spark, data_dir))
+def local_instant(wall_clock: str) -> dt.datetime:
+    """The instant of a local wall-clock time such as ``2023-04-01 00:00:00``."""
+    return dt.datetime.fromisoformat(wall_clock).replace(tzinfo=ZoneInfo(LOCAL_ZONE))
+
+
+def targets(spark: SparkSession, data_dir: str, known_before: str | None = None) -> DataFrame:
+    """All targets resolved to one row per (plant_id, local end_datetime). With ``known_before``, a
+    local time, only those of hours that had ended and been published by then."""
+    published = tables.read_targets(spark, data_dir)
+    if known_before is not None:
+        now = F.lit(local_instant(known_before))
+        published = published.filter((F.col("end_datetime") < now) & (F.col("published_at") < now))
+    return resolve_targets(published)
 
 
-def workbook_series(spark: SparkSession, data_dir: str, plants: DataFrame | None = None, plant_ids: list[int] | None = None) -> DataFrame:
-    """Hourly series decoded from workbook sheets; limited to ``plants`` when given, and to
-    ``plant_ids`` already at the scan."""
+def workbook_series(
+    spark: SparkSession, data_dir: str, plants: DataFrame | None = None, plant_ids: list[int] | None = None, known_before: str | None = None
+) -> DataFrame:
+    """Hourly series decoded from workbook sheets; limited to ``plants`` when given, to
+    ``plant_ids`` already at the scan, and to readings timed before ``known_before``."""
     rows = tables.read_sheet_rows(spark, data_dir)
     if plant_ids is not None:
         rows = rows.filter(F.col("plant_id").isin(list(plant_ids)))
-    series = workbook.hourly_series(workbook.parse_readings(rows))
+    parsed = workbook.parse_readings(rows)
+    if known_before is not None:
+        parsed = parsed.filter(F.col("dt") < F.lit(known_before).cast("timestamp_ntz"))
+    series = workbook.hourly_series(parsed)
     if plants is not None:
         series = series.join(plants.select("plant_id"), "plant_id", "left_semi")
     return series
 
 
-def telemetry(spark: SparkSession, data_dir: str, received_by=None, plant_ids: list[int] | None = None) -> DataFrame:
+def telemetry(spark: SparkSession, data_dir: str, received_by=None, plant_ids: list[int] | None = None, known_before: str | None = None) -> DataFrame:
     """One telemetry table for every plant: resolved readings of plants whose source is parquet
     and the hourly workbook series of plants whose source is workbook (turbine and power NULL).
 
     ``received_by`` (an instant) limits telemetry to deliveries received by then; ``plant_ids``
-    limits the plants. Both filters apply before any shuffle.
+    limits the plants; ``known_before`` (a local time) keeps what was measured and received before it.
+    All filters apply before any shuffle.
 
     Columns: plant_id, turbine_id, dt, wind_speed_mps, wind_direction_degree, active_power_kw.
     """
@@ -90,10 +110,13 @@ def telemetry(spark: SparkSession, data_dir: str, received_by=None, plant_ids: l
     scada = tables.read_scada(spark, data_dir)
     if received_by is not None:
         scada = scada.filter(F.col("received_at") <= F.lit(received_by))
+    if known_before is not None:
+        measured = F.col("dt") < F.lit(known_before).cast("timestamp_ntz")
+        scada = scada.filter(measured & (F.col("received_at") < F.lit(local_instant(known_before))))
     if plant_ids is not None:
         scada = scada.filter(F.col("plant_id").isin(list(plant_ids)))
     parquet_rows = resolve_readings(scada).join(parquet_plants, "plant_id", "left_semi").select(*cols)
-    sheet_rows = workbook_series(spark, data_dir, workbook_plants, plant_ids).select(
+    sheet_rows = workbook_series(spark, data_dir, workbook_plants, plant_ids, known_before).select(
         "plant_id",
         F.lit(None).cast("string").alias("turbine_id"),
         "dt",

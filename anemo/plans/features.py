@@ -9,6 +9,8 @@ large share of the telemetry is still spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,16 +70,16 @@ FILLED_COLUMNS = (
 TURBINE_SERIES = ["plant_id", sequence.TURBINE_NULL, sequence.TURBINE_KEY]
 
 
-def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
+def build_features(rows: DataFrame, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS, channels: Sequence[str] = ()) -> DataFrame:
     """Feature rows from telemetry (plant_id, turbine_id, dt, speed, direction, power).
 
     ``fill_scope`` is ``plant`` (fill across the plant in turbine, time order) or ``turbine``
-    (fill inside each turbine's series).
+    (fill inside each turbine's series). ``channels`` are further columns of doubles, filled alike.
     """
     if fill_scope not in ("plant", "turbine"):
         raise ValueError("fill_scope must be 'plant' or 'turbine'")
     t = prefill_features(rows, bucket_rows)
-    return fill_features(t, fill_scope, bucket_rows).select(*FEATURE_COLUMNS)
+    return fill_features(t, fill_scope, bucket_rows, channels).select(*FEATURE_COLUMNS, *channels)
 
 
 def prefill_features(rows: DataFrame, bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -94,9 +96,9 @@ def prefill_features(rows: DataFrame, bucket_rows: int = sequence.DEFAULT_BUCKET
     return runtime.cut(t.withColumn("wind_x_hour_sin", F.col("wind_speed_mps") * F.col("hour_sin")))
 
 
-def fill_features(prefill: DataFrame, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS) -> DataFrame:
+def fill_features(prefill: DataFrame, fill_scope: str = "plant", bucket_rows: int = sequence.DEFAULT_BUCKET_ROWS, channels: Sequence[str] = ()) -> DataFrame:
     """Fill the gaps of :func:`prefill_features` rows across the plant or within turbines."""
-    modes = {c: "pad" for c in FILLED_COLUMNS}
+    modes = {c: "pad" for c in (*FILLED_COLUMNS, *channels)}
     if fill_scope == "plant":
         return sequence.fill_gaps(prefill, ["plant_id"], "_pos", modes, bucket_rows)
     return sequence.fill_gaps(prefill, TURBINE_SERIES, "_cpos", modes, bucket_rows)
@@ -159,11 +161,11 @@ def match_features(targets: DataFrame, features: DataFrame, tolerance_micros: in
     """Targets (plant_id, end_datetime, energy_kwh) with the plant's latest feature row at most
     the tolerance (65 minutes; None for any age) before the hour end; ties on dt go to the greatest
     turbine_id, NULL lowest."""
-    payload = [c for c in FEATURE_COLUMNS if c not in ("plant_id", "dt")]
+    payload = [c for c in features.columns if c not in ("plant_id", "dt")]
     tie = [F.col("turbine_id").isNotNull(), F.col("turbine_id")]
     left = targets.select("plant_id", "end_datetime", "energy_kwh")
     m = asof_backward(left, features, ["plant_id"], "end_datetime", "dt", payload, tie, tolerance_micros)
-    return m.select(*TRAINING_COLUMNS)
+    return m.select(*TRAINING_COLUMNS, *(c for c in payload if c not in TRAINING_COLUMNS))
 
 
 def training_set(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:

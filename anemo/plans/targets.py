@@ -183,11 +183,11 @@ WHERE t.energy_kwh IS NOT NULL
 """
 
 
-def train_parity_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_parity_targets(spark: SparkSession, data_dir: str, known_before: str | None = None) -> DataFrame:
     """Resolved, labelled targets of valid plants in months of their training parity:
     plant_id, end_datetime, target_id, energy_kwh, revision."""
     plants = valid_plants(tables.read_plants(spark, data_dir)).select("plant_id", "train_parity")
-    t = targets(spark, data_dir).join(plants, "plant_id")
+    t = targets(spark, data_dir, known_before).join(plants, "plant_id")
     keep = F.col("energy_kwh").isNotNull() & month_has_parity(F.month("end_datetime"), F.col("train_parity"))
     return t.filter(keep).drop("train_parity")
 

@@ -20,22 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for this session's outputs (the checkpoint directory).
+    """The shared folder for outputs: ``spark.checkpoint.dir`` itself, so that later sessions find
+    what earlier ones kept.
 
-    An already set checkpoint directory is used as it is. Otherwise ``spark.checkpoint.dir`` is
-    applied; only a local-mode session without either gets a fresh local folder.
+    Without that setting it is the context's checkpoint folder, which is new in each session. Only a
+    local-mode session without either gets a fresh local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="anemo-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="anemo-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_run_id() -> str:

@@ -136,6 +136,11 @@ def read_nanosecond_scada(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_sensor_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor logs with the columns that their files have: sites log different channels."""
+    return spark.read.parquet(table_path(data_dir, "sensor_logs"))
+
+
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_rows")
 
