@@ -21,7 +21,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from anemo.llm import tokens
 
-#: The model is fitted on at most so many labelled texts of each class, and so many bytes of them.
+#: The model is fitted on at most so many labelled texts of each class, and so many bytes of them, of
+#: which one text has at most a sixteenth.
 SAMPLE_TEXTS, SAMPLE_BYTES = 4000, 8 << 20
 #: Bytes of a word's beginning that count as features beside the whole word.
 BEGINNINGS = (4, 5, 6)
@@ -46,24 +47,22 @@ def features(texts: tokens.Texts) -> tuple[tokens.Words, np.ndarray]:
 
 def segments(places: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first word, last word, score) of a text in which the words at
-    ``places`` have positive ``weights`` and all others cost ``COST``; each word is looked at once
-    and merged at most once."""
-    kept: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    ``places`` have positive ``weights`` and all others cost ``COST``. Each segment knows the nearest
+    earlier one that starts from a lower total, so the search for a partner skips all between them."""
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, lower one
     total, at = 0.0, -1
     for place, weight in zip(places.tolist(), weights.tolist()):
         before = total - COST * (place - at - 1)
         total, at = before + weight, place
-        first, low = place, before
-        while kept:
-            k = len(kept) - 1
-            while k >= 0 and kept[k][2] >= low:
-                k -= 1
-            if k < 0 or kept[k][3] >= total:
-                break
-            first, low = kept[k][0], kept[k][2]
+        first, low, k = place, before, len(kept) - 1
+        while k >= 0 and kept[k][2] >= low:
+            k = kept[k][4]
+        while k >= 0 and kept[k][3] < total:
+            first, _, low, _, lower = kept[k]
             del kept[k:]
-        kept.append((first, place, low, total))
-    return [(a, b, high - low) for a, b, low, high in kept]
+            k = lower
+        kept.append((first, place, low, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
 @dataclass
@@ -154,12 +153,12 @@ def fit(toxic: list[str], clean: list[str]) -> Model:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(toxic, text): a bounded sample of labelled texts, chosen by a hash of the id. Of a very long
-    text only the beginning is taken, so that it leaves room for others."""
+    """(toxic, text): a bounded sample of whole labelled texts, chosen by a hash of the id. Very long
+    texts are not chosen, so that there is room for others; they are scored like all."""
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = known.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).unionAll(known.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS))
-    texts = documents.select("doc_id", F.substring(F.col("text").cast("string"), 1, SAMPLE_BYTES // 64).alias("text")).where("text is not null")
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES // 16)
     sample = texts.join(F.broadcast(picked), "doc_id").withColumn("upto", F.sum(F.octet_length("text")).over(order))
     return sample.where(F.col("upto") <= SAMPLE_BYTES).orderBy("toxic", F.xxhash64("doc_id"), "doc_id").select("toxic", "text")
 
@@ -192,7 +191,8 @@ def rate_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores for every row of ``documents``, learnt from ``labels`` of two thirds of the ids.
 
     ``held_out`` rows, by a checksum of the id, are never learnt from. Without labels of both
-    classes every text scores 0.5.
+    classes every text scores 0.5. Rows without an id are scored and not held out; repeated rows
+    get the same score.
     """
     held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     rows = training_rows(documents, labels.where(~held_out())).collect()
