@@ -29,6 +29,11 @@ BASE_KINDS = KINDS[:3]
 MOST_OWNERS, MOST_REPOSITORIES = 2, 10
 
 
+def mixed(match: Column) -> Column:
+    """Whether a string has digits, small and capital letters, as random keys of that length do."""
+    return match.rlike("[0-9]") & match.rlike("[a-z]") & match.rlike("[A-Z]")
+
+
 def _candidates(kind: str) -> Column:
     """The matches of one kind in ``text``: place, order of the kind, end and hash of the secret.
 
@@ -51,7 +56,7 @@ def _candidates(kind: str) -> Column:
         lambda s, p: F.struct(
             (s["at"] + F.length(p["before"]) + F.coalesce(F.length(p["match"]), F.lit(0))).alias("at"),
             F.when(
-                F.length(p["secret"]) >= least,
+                (F.length(p["secret"]) >= least) & (mixed(p["match"]) if kind == "random" else F.lit(True)),
                 F.concat(
                     s["found"],
                     F.array(
@@ -69,9 +74,6 @@ def _candidates(kind: str) -> Column:
         ),
         lambda s: s["found"],
     )
-    if kind == "random":
-        mixed = F.col("text").rlike(r"(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])" + pattern)
-        likely = likely & mixed
     return F.when(likely, walked).otherwise(F.expr(empty))
 
 
