@@ -1,9 +1,9 @@
 """Personal data in text: patterns, and a character tagger for what they miss.
 
-Patterns find well-formed addresses and numbers. Their spans, in a bounded sample of stretches of text,
-train a tagger, which then looks at every stretch near a digit or an @ sign; personal data of these kinds
-can't be elsewhere. It adds spans that look like personal data but break a pattern's rule, such as a
-telephone number without its plus sign.
+Patterns find well-formed addresses and numbers. Their spans, in a bounded sample of stretches of text of
+each kind, train a tagger, once as they are and once in a form that breaks the pattern, such as a telephone
+number without its plus sign. The tagger then looks at every stretch near a digit or an @ sign, as personal
+data of these kinds can't be elsewhere, and adds what the patterns miss.
 """
 
 from __future__ import annotations
@@ -21,15 +21,17 @@ from anemo.llm.char_tagger import Tagger, kinds, windows
 from anemo.llm.store import written
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")
 #: Characters on both sides of a digit or @ that belong to its stretch.
 MARGIN = 24
-#: The tagger is trained on at most so many stretches, of at most so many characters each.
-SAMPLE_STRETCHES, SAMPLE_CHARS = 1500, 512
+#: The tagger is trained on at most so many stretches of each kind and without any, of at most so many
+#: characters each.
+SAMPLE_STRETCHES, SAMPLE_CHARS = 400, 512
 #: Spans that the tagger adds have an @ or so many digits; card numbers need a valid check digit.
 LEAST_DIGITS = 9
 
@@ -47,11 +49,22 @@ def passes_luhn(number: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def addresses(text: str):
+    """Places of e-mail addresses, found from each @ backwards, so that long words cost one look."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_LOCAL_PART))
+        free = at + 1
+        if start < at and (domain := _DOMAIN.match(text, free)):
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of well-formed personal data, by kind, then place."""
     found = []
-    if "@" in text:
-        found += [(0, *m.span()) for m in _EMAIL.finditer(text)]
+    found += [(0, *span) for span in addresses(text)]
     found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(digits(m[0])) <= 19 and passes_luhn(digits(m[0]))]
     if "+" in text:
@@ -88,18 +101,40 @@ def scan(documents: DataFrame, id_column: str = "doc_id", text_column: str = "te
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(_scan, schema)
 
 
+def broken(kind: int, part: str) -> str:
+    """Personal data in a form that its pattern misses."""
+    if kind == KINDS.index("email"):
+        return part.replace("@", " @ ")
+    if kind == KINDS.index("phone"):
+        return part.lstrip("+")
+    return re.sub("[0-9]{4}(?=[0-9])", r"\g<0>.", digits(part)) if kind == KINDS.index("card") else part
+
+
+def example(text: str, spans: list[tuple[int, int, int]], change=lambda kind, part: part) -> tuple[str, np.ndarray]:
+    """The text with each span changed, and the tag of each character."""
+    parts, tags, at = [], [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if start >= at:
+            parts += [text[at:start], change(kind, text[start:end])]
+            tags += [np.zeros(start - at, np.int64), np.full(len(parts[-1]), kind + 1)]
+            at = end
+    return "".join([*parts, text[at:]]), np.concatenate([*tags, np.zeros(len(text) - at, np.int64)])
+
+
 def train_tagger(found: DataFrame) -> Tagger:
-    """A tagger of the kinds, from the pattern spans in a sample of stretches chosen by hash."""
+    """A tagger of the kinds, from the pattern spans in samples of stretches chosen by hash."""
     near = found.select("spans", F.explode("stretches").alias("near")).where(F.length("near.text") <= SAMPLE_CHARS)
     inside = F.filter("spans", lambda s: (s["start"] >= F.col("near.start")) & (s["end"] <= F.col("near.start") + F.length("near.text")))
-    rows = near.select("near", inside.alias("spans")).orderBy(F.xxhash64("near.text"), "near").limit(SAMPLE_STRETCHES).collect()
+    near = near.select("near", inside.alias("spans"))
+    samples = [near.where(F.exists("spans", lambda s: s["kind"] == k)) for k in range(len(KINDS))] + [near.where(F.size("spans") == 0)]
     x, y = [], []
-    for row in rows:
-        tags = np.zeros(len(row["near"]["text"]), np.int64)
-        for span in row["spans"]:
-            tags[span["start"] - row["near"]["start"] : span["end"] - row["near"]["start"]] = span["kind"] + 1
-        x.append(windows(kinds(row["near"]["text"])))
-        y.append(windows(tags))
+    for sample in samples:
+        for row in sample.orderBy(F.xxhash64("near.text"), "near").limit(SAMPLE_STRETCHES).collect():
+            spans = [(s["kind"], s["start"] - row["near"]["start"], s["end"] - row["near"]["start"]) for s in row["spans"]]
+            for change in [{}, {"change": broken}] if spans else [{}]:
+                text, tags = example(row["near"]["text"], spans, **change)
+                x.append(windows(kinds(text)))
+                y.append(windows(tags))
     tagger = Tagger(len(KINDS) + 1)
     if x:
         tagger.train(np.concatenate(x), np.concatenate(y))
@@ -130,7 +165,8 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): the number of pattern spans of each kind, a
-    digest of them, and all spans, those of the tagger included where they overlap no other."""
+    digest of them, and all spans, those of the tagger included where they overlap no other. Null
+    texts have none; rows without an id and repeated rows are looked at like all others."""
     found = written(scan(documents), "personal-data")
     tagger = train_tagger(found)
 
