@@ -13,6 +13,7 @@ import hashlib
 import heapq
 import itertools
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from anemo.llm import tokens
 N_BEST = 3
 #: Score of a byte that no piece covers; low enough to be a last resort.
 BYTE_SCORE = -100.0
+#: Scores are whole multiples of 1 / GRAIN, so that sums are exact in any order and equals are equal.
+GRAIN = 1024
 #: Units of similar length in bytes are solved together, longer ones one by one.
 WIDTHS = (0, 8, 12, 20, 64)
 #: Text of which the distinct units are solved at once.
@@ -36,7 +39,14 @@ class Vocabulary:
     """Pieces as UTF-8 with plain spaces, their ids and log-probabilities, and ids of single bytes."""
 
     def __init__(self, pieces: dict[bytes, tuple[int, float]], byte_ids: list[int]):
-        self.pieces, self.byte_ids = pieces, np.array(byte_ids, np.int32)
+        self.pieces = {p: (i, round(score * GRAIN) / GRAIN) for p, (i, score) in pieces.items()}
+        self.byte_ids = np.array(byte_ids, np.int32)
+        self._sizes: dict[bytes, list[int]] = {}  # of pieces that end with two given bytes, or the last of them
+        for tail in {p[-2:] for p in pieces if len(p) > 1} | {bytes([a, b]) for a in range(256) for b in range(256) if bytes([b]) in pieces}:
+            self._sizes[tail] = [1]
+        for piece in pieces:
+            if len(piece) > 1 and len(piece) not in self._sizes[piece[-2:]]:
+                self._sizes[piece[-2:]].append(len(piece))
         self.longest = max(map(len, pieces), default=1)
         self._solved: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
         self._tables = None
@@ -67,30 +77,50 @@ class Vocabulary:
 
     def arcs(self, unit: bytes, end: int):
         """Pieces that end at ``end``: (start, id, score)."""
-        for start in range(max(0, end - self.longest), end):
-            if found := self.pieces.get(unit[start:end]):
-                yield start, *found
+        for size in self._sizes.get(unit[max(0, end - 2) : end], ()) if end > 1 else (1,):
+            if size <= end and (found := self.pieces.get(unit[end - size : end])):
+                yield end - size, *found
         yield end - 1, int(self.byte_ids[unit[end - 1]]), BYTE_SCORE
 
     def n_best(self, unit: bytes, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of a unit, best first, ties by the ids from the end."""
+        """The ``n`` best segmentations of a unit, best first. Of equals, the one whose last piece that
+        differs is longer comes first.
+
+        An open path is its last piece and a link to the pieces after it. Only its best way on is put
+        on the agenda, and the next best once that is taken; each place is gone through ``n`` times at most.
+        """
         if found := self._solved.get((unit, n)):
             return found
-        best, arcs = [0.0], [[]]
+        best = array("d", [0.0])
         for end in range(1, len(unit) + 1):
-            arcs.append(list(self.arcs(unit, end)))
-            best.append(max(best[start] + score for start, _, score in arcs[end]))
-        agenda, found = [(-best[-1], (), len(unit), 0.0)], []
+            best.append(max(best[start] + score for start, _, score in self.arcs(unit, end)))
+
+        def way(end: int, k: int, done: float, after):
+            ways = sorted((-(best[start] + score), start, piece, score) for start, piece, score in self.arcs(unit, end))
+            if k < len(ways):
+                loss, start, piece, score = ways[k]
+                heapq.heappush(agenda, (loss - done, start, next(serial), piece, score, end, k, done, after))
+
+        agenda, found, serial, visits = [], [], itertools.count(), bytearray(len(unit) + 1)
+        way(len(unit), 0, 0.0, None)
         while agenda and len(found) < n:
-            _, path, end, done = heapq.heappop(agenda)
-            if not end:
-                found.append((done, list(path[::-1])))
+            _, start, _, piece, score, end, k, done, after = heapq.heappop(agenda)
+            way(end, k + 1, done, after)
+            done, path = done + score, (piece, after)
+            if start:
+                if visits[start] < n:
+                    visits[start] += 1
+                    way(start, 0, done, path)
                 continue
-            for start, piece, score in arcs[end]:
-                heapq.heappush(agenda, (-(best[start] + score + done), (*path, piece), start, done + score))
-        if len(self._solved) > 200_000:
-            self._solved.clear()
-        self._solved[unit, n] = found
+            ids = []
+            while path:
+                ids.append(path[0])
+                path = path[1]
+            found.append((done, ids))
+        if len(unit) <= WIDTHS[-1]:
+            if len(self._solved) > 200_000:
+                self._solved.clear()
+            self._solved[unit, n] = found
         return found
 
     def _table(self):
