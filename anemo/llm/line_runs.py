@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from anemo.llm import tokens
-from anemo.llm.store import written
+from anemo.llm.store import set_aside, written
 
 #: Words that a repeated run of whole lines must have.
 LEAST_WORDS = 50
@@ -125,9 +125,11 @@ def remove_line_runs(documents: DataFrame, least_words: int = LEAST_WORDS, id_co
 
 
 def remove_copied_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without repeated line runs; those of which nothing but white space is left go."""
+    """``documents`` without repeated line runs; those of which nothing but white space is left go.
+    Other columns stay as they are, whatever their names."""
+    documents, columns = set_aside(documents, "doc_id", "text")
     left = remove_line_runs(documents)
-    return left.where(r"n_removed_lines = 0 or text rlike '[^\\x20\\x09-\\x0D]'").select(*documents.columns)
+    return left.where(r"n_removed_lines = 0 or text rlike '[^\\x20\\x09-\\x0D]'").select(*columns)
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:

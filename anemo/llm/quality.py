@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anemo.llm.store import set_aside
+
 BLANK = r"[\x20\x09-\x0D]"
 _BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -94,6 +96,7 @@ def rate_documents(documents: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows. ``kept``: not
     that, and at most half of the characters in lines that too many documents of the source share.
+    Null texts have no words; rows without an id have no shared lines; repeated rows count as one copy.
     """
     lost = furniture(documents).groupBy("id").agg(F.sum("share").alias("furniture_share"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
@@ -105,13 +108,15 @@ def rate_documents(documents: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns, and without the lines that too many share."""
+    """The documents that pass, with their columns, and without the lines that too many share. Null
+    texts fail; rows without an id keep all lines. Other columns may have any name."""
+    documents, back = set_aside(documents, "doc_id", "text", "source")
     lines = furniture(documents).groupBy("id").agg(F.sum("share").alias("_share"), F.collect_set("line").alias("_gone"))
     columns = documents.columns
     rated = text_counts(documents).where((F.col("n_words") >= LEAST_WORDS) & (100 * F.col("n_repeat_words") <= MOST_REPEATED_PERCENT * F.col("n_words"))).select(*columns)
     left = F.expr(r"concat_ws('\n', filter(split(text, '\n'), (x, i) -> not array_contains(_gone, i)))")
     joined = rated.join(lines.withColumnRenamed("id", "_id"), F.col("doc_id") == F.col("_id"), "left").where(F.coalesce("_share", F.lit(0.0)) <= MOST_FURNITURE)
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).select(*columns)
+    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).select(*back)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

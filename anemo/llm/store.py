@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +33,11 @@ def written(table: DataFrame, name: str) -> DataFrame:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def set_aside(table: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``table`` with all columns but ``used`` inside one named ``others``, where they can't clash with
+    the columns of an operator, and the expressions that bring back all its columns."""
+    others = [F.col(f"`{c}`") for c in table.columns if c not in used]
+    back = [F.col(c) if c in used else F.col(f"others.`{c}`").alias(c) for c in table.columns]
+    return table.select(*used, F.struct(F.lit(True).alias("set aside"), *others).alias("others")), back

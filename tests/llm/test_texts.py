@@ -115,7 +115,8 @@ def test_a_very_long_text_leaves_room_in_the_sample(spark, make_documents, monke
     table = spark.createDataFrame([(i, i % 2) for i in texts], "doc_id bigint, toxic int")
     for first in toxicity.training_rows(make_documents(texts), table).groupBy("toxic").agg({"text": "first"}).collect():
         long = {i: t * 1000 if t == first[1] else t for i, t in texts.items()}
-        assert toxicity.training_rows(make_documents(long), table).count() == 20
+        chosen = {r["text"] for r in toxicity.training_rows(make_documents(long), table).collect()}
+        assert chosen == set(texts.values()) - {first[1]}  # all others, and whole
 
 
 def test_segments_are_all_maximal_ones():
