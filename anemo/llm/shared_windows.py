@@ -82,7 +82,8 @@ def _marks(words: tokens.Words, places: pa.Array, length: int) -> np.ndarray:
 
 def _windows(lengths: list[int], level: int):
     """Windows to look up. Where a slice of text holds one in several documents, only those of the
-    smallest id need the lookup: the others are known to be repeated and go by their document's id."""
+    smallest id need the lookup: the others are known to be repeated and are dealt
+    out by id and place."""
     last = level + 1 == len(lengths)
 
     def windows(batches):
@@ -102,7 +103,7 @@ def _windows(lengths: list[int], level: int):
                 least, most = ids[order][heads], ids[order][np.append(heads[1:], True)]
                 later = ids != least[group]
                 known = later if last else (least != most)[group]
-                columns = [np.where(later, ids, names.view(np.int64)), ids, (at - words.bounds[text]).astype(np.int32), known]
+                columns = [np.where(later, ids + (at >> 10), names.view(np.int64)), ids, (at - words.bounds[text]).astype(np.int32), known]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["name", "id", "place", "known"])
 
     return windows
