@@ -65,6 +65,28 @@ def test_line_runs_equal_the_definition(make_documents, odd_texts):
     assert by_id[1] == texts[1] and by_id[2] == "" and by_id[5] is None and by_id[4] == prose(2, 80)
 
 
+def test_runs_of_short_lines_equal_the_definition(make_documents):
+    """Runs of up to 50 lines, which take every round of doubling, with a very common line among them."""
+    words = prose(30, 400, 1).split("\n")
+    lines = [w if k % 7 else "common" for k, w in enumerate(words)]
+    texts = {
+        1: "\n".join(lines[:150]),
+        2: "\n".join(lines[200:260] + lines[20:90] + ["end"]),
+        3: "\n\n".join(f"{a} {b}" for a, b in zip(lines[::2], lines[1::2])),
+        4: "\n".join(lines[30:79] + ["other"] + lines[80:131] + ["common"] * 120),
+        5: "\n".join(["common"] * 60 + lines[210:270]),
+    }
+    left = line_runs.remove_line_runs(make_documents(texts)).collect()
+    expected = deleted_lines({i: t for i, t in texts.items() if i != 3}, line_runs.LEAST_WORDS) | {3: 0}
+    assert {r["doc_id"]: r["n_removed_lines"] for r in left} == expected and min(expected[2], expected[4], expected[5]) > 50
+
+
+def test_texts_that_share_an_id_are_told_apart(make_documents):
+    a, b = prose(31, 60), prose(32, 60)
+    rows = line_runs.remove_line_runs(make_documents([(1, a), (1, a), (1, b), (2, f"{b}\nnew line"), (None, a)])).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in rows) == sorted([("1", a), ("1", a), ("1", b), ("2", "new line"), ("None", a)])
+
+
 def test_fully_copied_documents_go_and_columns_stay(make_documents, odd_texts):
     documents = make_documents(odd_texts)
     left = line_runs.remove_copied_lines(documents)
