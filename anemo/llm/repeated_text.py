@@ -6,6 +6,8 @@ Neighbouring strings under one trigger form a phrase, and the text is parsed int
 phrases of at most 168 bytes. The sorted parse shows each phrase's first copy; later copies are
 repeats as a whole. Only the dictionary, the first copies, is looked into, and of it only phrases
 that share a trigger with another phrase: their 100-byte prefixes are sorted to find the earliest.
+Where very many phrases share one trigger, their strings are dealt out by hash instead, so that no
+task holds such a group.
 Strings are ordered by their hashes, because only equality matters here, not the alphabet.
 """
 
@@ -26,6 +28,8 @@ LENGTH = 100
 TRIGGER_BYTES = 32
 #: Text that a task gathers before it sorts the strings of complete trigger groups.
 BLOCK_BYTES = 4 << 20
+#: Different phrases that one trigger may have before their strings are compared over all tasks.
+CROWD = 1000
 
 PARSE_SCHEMA = "trigger bigint, phrase bigint, id bigint, start int, n int, repeated boolean"
 MARK_SCHEMA = "trigger bigint, id bigint, start int, n int, repeated boolean"
@@ -136,7 +140,7 @@ def _mark(batches):
 def _phrase_texts(batches):
     """The bytes of the listed phrases of each document."""
     for batch in batches:
-        triggers, ids, starts, found = [], [], [], []
+        triggers, ids, starts, crowded, found = [], [], [], [], []
         for id_, text, phrases in zip(*batch.columns[:3]):
             if phrases.is_valid and text.is_valid:
                 data = text.as_py()
@@ -144,8 +148,27 @@ def _phrase_texts(batches):
                     triggers.append(p["trigger"])
                     ids.append(id_.as_py())
                     starts.append(p["start"])
+                    crowded.append(p["crowded"])
                     found.append(data[p["start"] : p["start"] + p["n"] + LENGTH - 1])
-        yield pa.RecordBatch.from_arrays([pa.array(triggers, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(found, pa.binary())], names=["trigger", "id", "start", "content"])
+        columns = [pa.array(triggers, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(crowded, pa.bool_()), pa.array(found, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["trigger", "id", "start", "crowded", "content"])
+
+
+def _strings(part: tokens.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(phrase, place in it, hash) of every 100-byte string of some phrases."""
+    counts = np.diff(part.bounds) - LENGTH + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return row, within, tokens.SpanHashes(tokens.BYTE_VALUES[part.data]).rolling(LENGTH)[part.bounds[row] + within]
+
+
+def _string_rows(batches):
+    """Every string of the phrases (id, start, content) as a row."""
+    for batch in batches:
+        for part in tokens.slices(batch.column(2)):
+            row, within, hashes = _strings(part)
+            ids, starts = (batch.column(k).slice(part.first, len(part)).to_numpy()[row] for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array((starts + within).astype(np.int32))], names=["string", "id", "start"])
 
 
 def _later_strings(table: pa.Table) -> pa.RecordBatch:
@@ -153,10 +176,7 @@ def _later_strings(table: pa.Table) -> pa.RecordBatch:
     ids, starts = table.column("id").to_numpy(), table.column("start").to_numpy().astype(np.int64)
     content = table.column("content").combine_chunks()
     (part,) = tokens.slices(content if isinstance(content, pa.Array) else content.chunk(0), 1 << 62)
-    counts = np.diff(part.bounds) - LENGTH + 1
-    row = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = tokens.SpanHashes(tokens.BYTE_VALUES[part.data]).rolling(LENGTH)[part.bounds[row] + within]
+    row, within, hashes = _strings(part)
     _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
     place = starts[row] + within
     later = (ids[row] != ids[row[first[group]]]) | (place != place[first[group]])
@@ -197,10 +217,19 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     place = F.when(F.col("repeated"), F.xxhash64("id", "start")).otherwise(F.col("trigger"))  # marked copies can go anywhere
     marks = parsed.repartition(place).sortWithinPartitions("trigger", "phrase", "id", "start").mapInArrow(_mark, MARK_SCHEMA)
     marks = written(marks, "phrases")
-    dictionary = marks.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("trigger", "start", "n")).alias("phrases"))
-    content = texts.join(dictionary, "id", "left").mapInArrow(_phrase_texts, "trigger bigint, id bigint, start int, content binary")
-    strings = content.repartition("trigger").sortWithinPartitions("trigger", "id", "start").mapInArrow(_repeated_strings, "id bigint, start int, n int")
-    return marks.where("repeated").select("id", "start", "n").unionAll(strings)
+    dictionary = marks.where("not repeated")
+    crowds = dictionary.groupBy("trigger").agg(F.count("*").alias("held")).where(F.col("held") > CROWD)
+    listed = F.struct("trigger", "start", "n", F.col("held").isNotNull().alias("crowded"))
+    dictionary = dictionary.join(crowds, "trigger", "left").groupBy("id").agg(F.collect_list(listed).alias("phrases"))
+    content = texts.join(dictionary, "id").mapInArrow(_phrase_texts, "trigger bigint, id bigint, start int, crowded boolean, content binary")
+    content = written(content, "phrase-texts")
+
+    few = content.where("not crowded").select("trigger", "id", "start", "content").repartition("trigger")
+    strings = few.sortWithinPartitions("trigger", "id", "start").mapInArrow(_repeated_strings, "id bigint, start int, n int")
+    single = content.where("crowded").select("id", "start", "content").mapInArrow(_string_rows, "string bigint, id bigint, start int")
+    earliest = single.groupBy("string").agg(F.min(F.struct("id", "start")).alias("earliest"), F.count("*").alias("held")).where("held > 1")
+    later = single.join(earliest, "string").where("struct(id, start) != earliest").select("id", "start", F.lit(1).alias("n"))
+    return marks.where("repeated").select("id", "start", "n").unionAll(strings).unionAll(later)
 
 
 def _cut_out(batches):

@@ -28,8 +28,9 @@ def test_repeats_equal_the_definition(make_documents, odd_texts):
     assert {r["id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows} == removed_bytes(odd_texts)
 
 
-def test_many_near_copies_and_small_blocks(make_documents, monkeypatch):
-    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 500)
+@pytest.mark.parametrize("name,limit", [("BLOCK_BYTES", 500), ("CROWD", 3)])
+def test_many_near_copies_in_small_blocks_and_crowds(make_documents, monkeypatch, name, limit):
+    monkeypatch.setattr(repeated_text, name, limit)
     base = prose(9, 60)
     texts = {i: base[: 7 * i] + f"<{i}>" + base[7 * i :] for i in range(1, 40)}
     rows = repeated_text.remove_repeats(make_documents(texts)).collect()
