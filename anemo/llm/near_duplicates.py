@@ -35,6 +35,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 LEAST_ESTIMATE = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Shingles in one batch of rows.
 BATCH_SHINGLES = 200_000
+#: Holders of one shingle that are compared with others as one list, on average.
+LIST_MEMBERS = 500
 
 _index = np.arange(1, REGISTERS + 1, dtype=np.uint64)
 _FACTORS = (tokens.mix(_index) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -191,11 +193,12 @@ def _rare_shingle_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame,
     single = wanted.mapInArrow(_single_shingles, StructType([sets.schema["id"], StructField("shingle", LongType())]))
     shared = single.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("held"), "shingle"))
-    rare = single.join(shared, "shingle").select("id", "shingle", place.alias("rest")).join(open_classes, "id").where(F.col("rest") >= SIMILARITY * F.col("n_shingles"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("held") / LIST_MEMBERS)).alias("part")
+    rare = single.join(shared, "shingle").select("id", "shingle", place.alias("rest"), part).join(open_classes, "id").where(F.col("rest") >= SIMILARITY * F.col("n_shingles"))
     rare = written(rare, "rare-shingles")
 
     enough = lambda rest, n, m: (1 + SIMILARITY) * rest >= SIMILARITY * (n + m)
-    smaller = rare.where(enough(F.col("rest"), F.col("n_shingles"), F.col("n_shingles"))).groupBy("shingle", F.col("group").alias("other"))
+    smaller = rare.where(enough(F.col("rest"), F.col("n_shingles"), F.col("n_shingles"))).groupBy("shingle", F.col("group").alias("other"), F.col("part").alias("other_part"))
     smaller = smaller.agg(F.max("rest").alias("most"), F.min("n_shingles").alias("least"), F.collect_list(F.struct("id", "rest", "n_shingles")).alias("members"))
     likely = enough(F.least("most", "rest"), F.col("least"), F.col("n_shingles")) & (F.col("least") <= F.col("n_shingles")) & (F.col("group") != F.col("other"))
     fits = F.filter("members", lambda x: enough(F.least(x["rest"], "rest"), x["n_shingles"], F.col("n_shingles")) & (x["n_shingles"] <= F.col("n_shingles")))
