@@ -8,6 +8,7 @@ import pytest
 
 from anemo import runtime
 from anemo.plans import features as FE
+from anemo.plans.common import telemetry
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -33,6 +34,15 @@ def test_small_buckets_give_the_same_features(spark, sf001):
     assert_same(FE.engineer_features(spark, sf001, bucket_rows=40), duck(sf001, FE.ENGINEER_FEATURES_SQL))
 
 
+def test_columns_that_a_row_can_tell_are_not_written_between_steps(spark, sf0001, monkeypatch):
+    written, cut = [], runtime.cut
+    monkeypatch.setattr(runtime, "cut", lambda df: written.extend(df.columns) or cut(df))
+    rows = FE.prefill_features(telemetry(spark, sf0001))
+    derived = {"month", "hour", "hour_sin", "hour_cos", "wind_dir_sin", "wind_dir_cos", "wind_x_hour_sin"}
+    assert "roll_mean_24h" in written and not derived & set(written)
+    assert set(FE.FILLED_COLUMNS) <= set(rows.columns)
+
+
 def test_feature_table_is_reused_while_inputs_are_unchanged(spark, sf0001):
     FE.engineer_features(spark, sf0001)
     folder = runtime.job_dir(spark, "features_plant")
