@@ -6,14 +6,14 @@ Neighbouring strings under one trigger form a phrase, and the text is parsed int
 phrases of at most 168 bytes. The sorted parse shows each phrase's first copy; later copies are
 repeats as a whole. Only the dictionary, the first copies, is looked into, and of it only phrases
 that share a trigger with another phrase: their 100-byte prefixes are sorted to find the earliest.
-Where very many phrases share one trigger, their strings are dealt out by hash instead, so that no
-task holds such a group.
+Where very many phrases share one trigger, they are halved, and the halves are grouped by more of the text
+around the trigger, until no task has to hold such a group.
 Strings are ordered by their hashes, because only equality matters here, not the alphabet.
 """
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ LENGTH = 100
 TRIGGER_BYTES = 32
 #: Text that a task gathers before it sorts the strings of complete trigger groups.
 BLOCK_BYTES = 4 << 20
-#: Different phrases that one trigger may have before their strings are compared over all tasks.
+#: Different phrases that one trigger may have before they are halved.
 CROWD = 1000
 
 PARSE_SCHEMA = "trigger bigint, phrase bigint, id bigint, start int, n int, repeated boolean"
@@ -162,13 +162,45 @@ def _strings(part: tokens.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, within, tokens.SpanHashes(tokens.BYTE_VALUES[part.data]).rolling(LENGTH)[part.bounds[row] + within]
 
 
-def _string_rows(batches):
-    """Every string of the phrases (id, start, content) as a row."""
+PIECE_SCHEMA = "trigger bigint, piece bigint, id bigint, start int, core int, width int, content binary"
+
+
+def _with_cores(batches):
+    """Phrases with the place of their trigger, which all their strings share, as their core."""
     for batch in batches:
-        for part in tokens.slices(batch.column(2)):
-            row, within, hashes = _strings(part)
-            ids, starts = (batch.column(k).slice(part.first, len(part)).to_numpy()[row] for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array((starts + within).astype(np.int32))], names=["string", "id", "start"])
+        for part in tokens.slices(batch.column(3)):
+            rows = batch.slice(part.first, len(part))
+            grams = tokens.SpanHashes(tokens.BYTE_VALUES[part.data]).rolling(TRIGGER_BYTES)
+            wanted = np.repeat(rows.column(0).to_numpy().view(np.uint64), np.diff(part.bounds))[: len(grams)]
+            found = np.flatnonzero(grams == wanted)
+            core = found[np.searchsorted(found, part.bounds[:-1])] - part.bounds[:-1]
+            width = np.full(len(part), TRIGGER_BYTES, np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column(1), rows.column(2), pa.array(core.astype(np.int32)), pa.array(width), rows.column(3)], names=["id", "start", "core", "width", "content"])
+
+
+def _halves(batches):
+    """Each piece of text (id, start, core, width, content) as at most two, whose strings share a longer core.
+
+    Strings that reach far enough to the left of the core form one piece, the others the second. On which
+    side a string belongs follows from its own bytes, so equal strings stay under one core.
+    """
+    for batch in batches:
+        for part in tokens.slices(batch.column(4)):
+            ids, starts, core, width = (batch.column(k).slice(part.first, len(part)).to_numpy() for k in range(4))
+            spans, begin = tokens.SpanHashes(tokens.BYTE_VALUES[part.data]), part.bounds[:-1]
+            core, last = core.astype(np.int64), np.diff(part.bounds) - LENGTH
+            split = core - (LENGTH - width + 1) // 2  # the last string of the left piece
+            for first, final, opens, closes in (
+                (np.zeros_like(last), np.minimum(split, last), split, core + width),
+                (np.maximum(split + 1, 0), last, core, split + 1 + LENGTH),
+            ):
+                some = np.flatnonzero(first <= final)
+                a, b, opens, closes = begin[some] + first[some], begin[some] + final[some] + LENGTH, opens[some], closes[some]
+                keys = [spans.of(begin[some] + opens, begin[some] + closes), spans.of(a, b)]
+                content = pa.array([part.data[x:y].tobytes() for x, y in zip(a, b)], pa.binary())
+                numbers = [starts[some] + first[some], opens - first[some], closes - opens]
+                columns = [*(pa.array(k.view(np.int64)) for k in keys), pa.array(ids[some]), *(pa.array(n.astype(np.int32)) for n in numbers), content]
+                yield pa.RecordBatch.from_arrays(columns, names=["trigger", "piece", "id", "start", "core", "width", "content"])
 
 
 def _later_strings(table: pa.Table) -> pa.RecordBatch:
@@ -224,12 +256,34 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     content = texts.join(dictionary, "id").mapInArrow(_phrase_texts, "trigger bigint, id bigint, start int, crowded boolean, content binary")
     content = written(content, "phrase-texts")
 
-    few = content.where("not crowded").select("trigger", "id", "start", "content").repartition("trigger")
-    strings = few.sortWithinPartitions("trigger", "id", "start").mapInArrow(_repeated_strings, "id bigint, start int, n int")
-    single = content.where("crowded").select("id", "start", "content").mapInArrow(_string_rows, "string bigint, id bigint, start int")
-    earliest = single.groupBy("string").agg(F.min(F.struct("id", "start")).alias("earliest"), F.count("*").alias("held")).where("held > 1")
-    later = single.join(earliest, "string").where("struct(id, start) != earliest").select("id", "start", F.lit(1).alias("n"))
-    return marks.where("repeated").select("id", "start", "n").unionAll(strings).unionAll(later)
+    few = content.where("not crowded").select("trigger", "id", "start", "content")
+    copies, pieces = _part_crowds(content.where("crowded").select("trigger", "id", "start", "content"))
+    together = reduce(DataFrame.unionAll, [few, *pieces]).repartition("trigger").sortWithinPartitions("trigger", "id", "start")
+    strings = together.mapInArrow(_repeated_strings, "id bigint, start int, n int")
+    return reduce(DataFrame.unionAll, [marks.where("repeated").select("id", "start", "n"), strings, *copies])
+
+
+def _part_crowds(phrases: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The phrases of crowded triggers as later copies (id, start, n) and as pieces in groups that one task can sort.
+
+    Each round halves the phrases and groups the halves by their longer cores. Copies of a half are repeats as
+    a whole; of the first ones, groups that are still crowded take another round. It ends at the latest
+    when a core is a whole string, as its group then has one piece.
+    """
+    copies, pieces = [], []
+    crowded = phrases.mapInArrow(_with_cores, "id bigint, start int, core int, width int, content binary")
+    while not crowded.isEmpty():
+        halves = written(crowded.mapInArrow(_halves, PIECE_SCHEMA), "halves")
+        earliest = halves.groupBy("trigger", "piece").agg(F.min(F.struct("id", "start", "core", "width", "content")).alias("first"))
+        earliest = written(earliest, "pieces")
+        places = earliest.select("trigger", "piece", F.struct("first.id", "first.start").alias("place"))
+        later = halves.join(places, ["trigger", "piece"]).where("struct(id, start) != place")
+        copies.append(later.select("id", "start", (F.length("content") - LENGTH + 1).alias("n")))
+        held = earliest.groupBy("trigger").agg(F.count("*").alias("held")).where("held > 1")
+        shared = earliest.join(held, "trigger").select("trigger", "first.*", "held")
+        pieces.append(shared.where(F.col("held") <= CROWD).select("trigger", "id", "start", "content"))
+        crowded = shared.where(F.col("held") > CROWD).select("id", "start", "core", "width", "content")
+    return copies, pieces
 
 
 def _cut_out(batches):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 
 from anemo.llm import line_runs, repeated_text
@@ -37,6 +38,20 @@ def test_many_near_copies_in_small_blocks_and_crowds(make_documents, monkeypatch
     assert {r["id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows} == removed_bytes(texts)
 
 
+def test_a_crowded_phrase_becomes_two_pieces_not_one_row_for_each_string():
+    data = prose(40, 40).encode()[:168]
+    phrase = pa.RecordBatch.from_pydict({"id": [7], "start": [1000], "core": [68], "width": [32], "content": [data]})
+    pieces = [p for batch in repeated_text._halves([phrase]) for p in batch.to_pylist()]
+    assert [(p["start"], len(p["content"]) - 99) for p in pieces] == [(1000, 35), (1035, 34)]
+    for p in pieces:
+        at = p["start"] - 1000
+        assert p["content"] == data[at : at + len(p["content"])]
+        core = at + p["core"], at + p["core"] + p["width"]
+        assert core[0] <= 68 and core[1] >= 100 and p["width"] > 32
+        last_start = at + len(p["content"]) - 100
+        assert core[0] >= last_start and core[1] <= at + 100  # every string of the piece holds the whole core
+
+
 def test_repeated_rows_and_missing_ids_keep_their_text(make_documents):
     text = prose(1, 100)
     rows = repeated_text.remove_repeats(make_documents([(1, text), (1, text), (None, text)])).collect()
