@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from anemo.functions.columns import calendar_columns, instant_to_local, parse_local_time
 from anemo.operators import aggregate, sequence
 from anemo.operators.aggregate import quantile_bounds
-from anemo.operators.asof import asof_backward
+from anemo.operators.asof import asof_backward, near_bucket_end
 from anemo.sources import sinks, tables
 
 
@@ -32,6 +32,12 @@ def test_asof_tolerance_edges(spark, bucket_hours):
     assert got == [None, "a", "a", None, "b"]
 
 
+def test_only_rows_within_the_tolerance_can_match_in_a_later_bucket(spark):
+    hours = spark.createDataFrame([(T(f"2023-02-01 {h:02d}:{m}:00"),) for h in range(24) for m in ("00", "55")], "t timestamp_ntz")
+    late = near_bucket_end(hours, "t", 24 * 3_600_000_000, 65 * 60_000_000).collect()
+    assert sorted(r["t"] for r in late) == [T(f"2023-02-01 {x}:00") for x in ("22:55", "23:00", "23:55")]
+
+
 def test_asof_untimed_crosses_empty_buckets(spark):
     right = spark.createDataFrame([(1, T("2024-01-01 10:00:00"), "a")], "p long, dt timestamp_ntz, v string")
     left = spark.createDataFrame([(1, T("2024-01-09 00:00:00")), (2, T("2024-01-09 00:00:00"))], "p long, e timestamp_ntz")
