@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from anemo import runtime
 from anemo.plans import features as FE
@@ -30,6 +31,18 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
 
 
+def test_turbines_of_an_hour_lie_on_the_line_between_its_first_and_last(spark):
+    turbines = FE.numbered_turbines(spark.createDataFrame([(1, f"WTG0{k}") for k in (3, 1, 2)], "plant_id bigint, turbine_id string"))
+    ends = spark.sql("SELECT 1L AS plant_id, TIMESTAMP_NTZ'2024-04-01 00:00:00' AS dt, 4 AS month, 0 AS hour, 0 AS is_weekend, _end FROM VALUES (0), (1) AS t(_end)")
+    values = {c: F.when(F.col("_end") == 0, 4.0).otherwise(5.0) for c in FE.FUTURE_FILLED} | {"hour_cos": F.lit(0.1), "wind_direction_degree": F.lit(None).cast("double")}
+    rows = FE.between_ends(ends.withColumns(values), turbines).collect()
+    assert sorted((r["turbine_id"], r["wind_speed_mps"], r["hour_cos"], r["wind_direction_degree"]) for r in rows) == [
+        ("WTG01", 4.0, 0.1, None),
+        ("WTG02", 4.5, 0.1, None),
+        ("WTG03", 5.0, 0.1, None),
+    ]
+
+
 def test_small_buckets_give_the_same_features(spark, sf001):
     assert_same(FE.engineer_features(spark, sf001, bucket_rows=40), duck(sf001, FE.ENGINEER_FEATURES_SQL))
 
