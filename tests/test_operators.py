@@ -62,6 +62,25 @@ def test_fill_modes(spark, bucket):
     assert [r["f"] for r in rows] == [None, 2, 2, 2, 8, 8]
 
 
+def test_filling_needs_only_gaps_and_the_rows_beside_them(spark):
+    values = [None, 1.0, 2.0, 4.0, 8.0, None, None, 9.0, 7.0, 5.0, 3.0, 6.0]
+    df = _series(spark, values).withColumn("turbine", (F.col("p") / 6).cast("int"))
+    marked = sequence.beside_gaps(df, ["turbine"], "p", F.col("x").isNull())
+    some = marked.filter("_beside")
+    assert sorted(r["p"] for r in some.collect()) == [0, 1, 4, 5, 6, 7, 11]
+    filled = {r["p"]: r["x"] for r in sequence.fill_gaps(some, ["k"], "p", {"x": "pad"}).collect()}
+    whole = {r["p"]: r["x"] for r in sequence.fill_gaps(df, ["k"], "p", {"x": "pad"}).collect()}
+    assert filled == {p: whole[p] for p in filled} and whole[5] > 8
+
+
+def test_positions_without_finer_chunks_leave_rows_where_they_are(spark):
+    df = spark.createDataFrame([(1, t, v) for t in "ba" for v in (3, 1, 2)], "k long, t string, v long")
+    out = sequence.with_positions(df, ["k"], ["t"], [], [F.col("v")])
+    assert sorted((r["_pos"], r["t"], r["v"], r["_cpos"]) for r in out.collect()) == [
+        (0, "a", 1, 0), (1, "a", 2, 1), (2, "a", 3, 2), (3, "b", 1, 0), (4, "b", 2, 1), (5, "b", 3, 2)
+    ]
+
+
 @pytest.mark.parametrize("bucket", [25, 1000])
 def test_lags_and_rolling(spark, bucket):
     df = _series(spark, [2.0, 4.0, None, 9.0])
