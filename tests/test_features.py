@@ -43,6 +43,14 @@ def test_turbines_of_an_hour_lie_on_the_line_between_its_first_and_last(spark):
     ]
 
 
+def test_only_months_with_targets_are_searched_for_matches(spark):
+    hours = ["2023-01-31 22:30:00", "2023-01-31 23:30:00", "2023-02-10 00:00:00", "2023-03-01 00:00:00"]
+    features = spark.createDataFrame([(p, h) for p in (1, 2) for h in hours], "plant_id long, t string").selectExpr("plant_id", "CAST(t AS timestamp_ntz) AS dt")
+    targets = spark.sql("SELECT 1L AS plant_id, TIMESTAMP_NTZ'2023-02-01 00:00:00' AS end_datetime")
+    rows = FE.in_months_of(targets, features, FE.TOLERANCE_MICROS).collect()
+    assert sorted((r["plant_id"], str(r["dt"])) for r in rows) == [(1, hours[1]), (1, hours[2])]
+
+
 def test_small_buckets_give_the_same_features(spark, sf001):
     assert_same(FE.engineer_features(spark, sf001, bucket_rows=40), duck(sf001, FE.ENGINEER_FEATURES_SQL))
 
