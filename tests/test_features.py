@@ -84,3 +84,8 @@ def test_signature_follows_changed_files_under_uris(spark, sf0001):
     assert runtime.input_signature(spark, paths) == one != empty
     plants.write.mode("append").parquet(paths[0])
     assert runtime.input_signature(spark, paths) != one
+
+
+def test_gap_report_fills_once_however_often_it_is_read(spark, odd_dir, capsys):
+    FE.feature_gap_report(spark, odd_dir).explain()
+    assert "Window" not in capsys.readouterr().out

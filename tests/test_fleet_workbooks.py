@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from anemo import runtime
 from anemo.plans import fleet as FL
 from anemo.plans import workbooks as WB
+from anemo.sources import workbook
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -33,3 +35,20 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
+
+
+def test_hourly_series_parses_its_readings_once(spark, tmp_path):
+    readings = spark.sql("SELECT 1L AS plant_id, dt, speed AS wind_speed_mps, 90D AS wind_direction_degree FROM VALUES"
+                         " (TIMESTAMP_NTZ'2023-01-01 00:10:00', 4D), (TIMESTAMP_NTZ'2023-01-01 02:00:00', 6D) AS t(dt, speed)")
+    readings.write.parquet(str(tmp_path / "readings"))
+    series = workbook.hourly_series(spark.read.parquet(str(tmp_path / "readings")))
+    assert [r["wind_speed_mps"] for r in series.orderBy("dt").collect()] == [4.0, None, 6.0]
+    assert not [f for f in series.inputFiles() if str(tmp_path) in f]
+
+
+def test_long_generated_methods_are_split_while_tables_are_written(spark):
+    before, seen = spark.conf.get(runtime.METHOD_LIMIT), []
+    with pytest.raises(ValueError), runtime.compiled(spark):
+        seen.append(int(spark.conf.get(runtime.METHOD_LIMIT)))
+        raise ValueError
+    assert seen == [runtime.COMPILED_BYTES] and spark.conf.get(runtime.METHOD_LIMIT) == before
